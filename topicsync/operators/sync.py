@@ -131,14 +131,15 @@ class Synchronization:
 
     # Results ----------------------------------------------------------------------
     def pairs(self) -> DataFrame:
-        """One row per joined key, in ``sync_join`` columns, plus ``config_id``."""
+        """One row per joined key, in ``sync_join`` columns, plus ``config_id``
+        and ``second_topic``."""
         p, c = F.col("predecessor"), F.col("completing")
         return self.predecessors.select(
             "config_id", "key",
             p["topic"].alias("first_topic"), p["partition"].alias("first_partition"),
             p["offset"].alias("first_offset"), p["ts"].alias("first_ts"),
             c["partition"].alias("second_partition"), c["offset"].alias("second_offset"),
-            c["ts"].alias("second_ts"),
+            c["ts"].alias("second_ts"), c["topic"].alias("second_topic"),
         )
 
     def pending(self) -> DataFrame:
@@ -170,8 +171,7 @@ class Synchronization:
     # Alerts -----------------------------------------------------------------------
     @cached_property
     def waiting(self) -> DataFrame:
-        """Waiting records with ``t_ms``, ``horizon_ms`` and ``reach_ms``
-        (``t + window + disorder``)."""
+        """Waiting records with ``t_ms``, ``horizon_ms`` and ``as_of_ms``."""
         asof = F.broadcast(self.as_of_table)  # one row per configuration
         w = self.annotated.where(F.col("stage") == "waiting").join(asof, "config_id")
         return w.select(
@@ -179,22 +179,26 @@ class Synchronization:
             ms(F.col("ts")).alias("t_ms"),
             ms(F.coalesce(F.col("completing")["ts"], F.col("as_of"))).alias("horizon_ms"),
             ms(F.col("as_of")).alias("as_of_ms"),
-            (ms(F.col("ts")) + self.window_ms() + self.disorder_ms()).alias("reach_ms"),
         )
 
-    def _timers(self) -> DataFrame:
-        """Distinct waiting timestamps per key (timers, as equal instants collapse)."""
+    def _window(self, window_ms: int | None) -> Column:
+        return self.window_ms() if window_ms is None else F.lit(window_ms).cast("long")
+
+    def _timers(self, window_ms: int | None = None) -> DataFrame:
+        """Distinct waiting timestamps per key (timers: equal instants collapse),
+        with ``reach_ms = t + window + disorder``."""
         return self.waiting.select(
-            "config_id", "key", "side", "t_ms", "reach_ms", "horizon_ms", "as_of_ms", "completing",
-        ).distinct()
+            "config_id", "key", "side", "t_ms", "horizon_ms", "as_of_ms", "completing",
+        ).distinct().withColumn("reach_ms", F.col("t_ms") + self._window(window_ms) + self.disorder_ms())
 
-    def alerts(self, honour_switch: bool = True) -> DataFrame:
+    def alerts(self, honour_switch: bool = True, window_ms: int | None = None) -> DataFrame:
         """Overdue alerts: ``config_id, key, deadline, present_topic,
         missing_topic, carried_partition, carried_offset, carried_ts, error``.
 
         With ``honour_switch``, configurations with alerts switched off give none.
+        ``window_ms`` replaces the configured window, to try other settings.
         """
-        timers = self._timers().where(F.col("reach_ms") < F.col("horizon_ms"))
+        timers = self._timers(window_ms).where(F.col("reach_ms") < F.col("horizon_ms"))
         if honour_switch:
             timers = timers.where(self.alerts_enabled())
         # The carried record is the latest waiting record stamped no later than
@@ -213,7 +217,7 @@ class Synchronization:
         missing = self.side_topic(1 - F.col("side"))
         return found.where(F.col("kind") == 1).select(
             "config_id", "key",
-            F.timestamp_millis(F.col("t_ms") + self.window_ms()).alias("deadline"),
+            F.timestamp_millis(F.col("t_ms") + self._window(window_ms)).alias("deadline"),
             self.side_topic(F.col("side")).alias("present_topic"),
             missing.alias("missing_topic"),
             carried["partition"].alias("carried_partition"), carried["offset"].alias("carried_offset"),
