@@ -133,6 +133,20 @@ def path_kind_text(variant: Column, path: str) -> tuple[Column, Column]:
     return kind, F.coalesce(text_of(node, kind), F.lit(""))
 
 
+def path_values(variant: Column, paths: tuple[str, ...] | list[str]) -> Column:
+    """``array<struct<kind, text>>``: the value at each path, in list order."""
+    items = []
+    for p in paths:
+        kind, text = path_kind_text(variant, p)
+        items.append(F.struct(kind.alias("kind"), text.alias("text")))
+    return F.array(*items)
+
+
+def join_texts(values: Column) -> Column:
+    """Join key from ``path_values``: the texts joined by ``:``."""
+    return F.array_join(F.transform(values, lambda v: v["text"]), ":")
+
+
 def key_text(variant: Column, paths: tuple[str, ...] | list[str]) -> Column:
     """Join key of a body: the texts at ``paths`` joined by ``:``, never NULL.
 
@@ -140,5 +154,4 @@ def key_text(variant: Column, paths: tuple[str, ...] | list[str]) -> Column:
     ``("a", "b:c")`` give the same key, and a body without any of three paths
     gives ``::``.
     """
-    texts = [path_kind_text(variant, p)[1] for p in paths]
-    return F.concat_ws(":", *texts)
+    return join_texts(path_values(variant, paths))
