@@ -33,7 +33,7 @@ class StreamOutputs:
     joined_topic: str
     delay_topic: str
     events_path: str
-    stats_path: str
+    stats_path: str  # status rows of the keys touched by each batch
 
 
 def keyed_stream(stream: DataFrame, spec: SyncSpec, subscribe: bool = True) -> DataFrame:
@@ -78,8 +78,12 @@ def _delay_json(spec: SyncSpec) -> tuple[F.Column, F.Column]:
     ])
 
 
-def write_batch(spec: SyncSpec, out: StreamOutputs):
-    """The ``foreachBatch`` function writing both sinks from one batch of events."""
+def write_batch(spec: SyncSpec, out: StreamOutputs, label: str | None = None):
+    """The ``foreachBatch`` function writing both sinks from one batch of events.
+
+    Event rows (joins, alerts, orphan timers) go to the events table and the
+    keys' status rows to the status table, tagged with ``label`` (the run).
+    """
 
     def run(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
@@ -92,13 +96,19 @@ def write_batch(spec: SyncSpec, out: StreamOutputs):
             error, record = _delay_json(spec)
             write_messages(encode_messages(delays.select("key", record.alias("record")), spec.delay_sink),
                            out.root, spec.delay_sink, batch_id=batch_id)
-            batch.select(
+            batch.where(F.col("kind") == "status").select(
+                "key", "done", F.col("first_topic").alias("waiting_topic"), "alerts",
+                F.timestamp_millis("join_ts_ms").alias("join_ts"), F.timestamp_millis("last_ts_ms").alias("last_ts"),
+                F.lit(label).alias("run"), F.lit(batch_id).alias("batch_id"),
+            ).write.mode("overwrite").parquet(f"{out.stats_path}/batch={batch_id}")
+            batch.where(F.col("kind") != "status").select(
                 "kind", "key", "first_topic", "first_partition", "first_offset",
                 F.timestamp_millis("first_ts_ms").alias("first_ts"), "second_topic", "second_partition",
                 "second_offset", F.timestamp_millis("second_ts_ms").alias("second_ts"),
                 F.timestamp_millis("deadline_ms").alias("deadline"), error.alias("error"),
                 F.when(F.col("kind") == "joined", _joined_json(spec))
                  .when(F.col("kind") == "delay", record).alias("record"),
+                F.lit(label).alias("run"),
             ).write.mode("overwrite").parquet(f"{out.events_path}/batch={batch_id}")
         finally:
             batch.unpersist()
@@ -107,12 +117,15 @@ def write_batch(spec: SyncSpec, out: StreamOutputs):
 
 
 def start_sync_stream(stream: DataFrame, spec: SyncSpec, out_root: str, checkpoint: str,
-                      available_now: bool = True) -> tuple[StreamingQuery, StreamOutputs]:
-    """Start the streaming synchronization; outputs go under ``out_root``."""
+                      available_now: bool = True, label: str | None = None
+                      ) -> tuple[StreamingQuery, StreamOutputs]:
+    """Start the streaming synchronization; outputs go under ``out_root``.
+    ``label`` tags this run's event and status rows (for instance its day)."""
     root = out_root.rstrip("/")
-    out = StreamOutputs(root, spec.joined_sink, spec.delay_sink, f"{root}/events", f"{root}/stats")
+    out = StreamOutputs(root, spec.joined_sink, spec.delay_sink, f"{root}/events", f"{root}/status")
     events = sync_events(keyed_stream(stream, spec), spec)
-    writer = events.writeStream.foreachBatch(write_batch(spec, out)).option("checkpointLocation", checkpoint)
+    writer = events.writeStream.foreachBatch(write_batch(spec, out, label)).option(
+        "checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start(), out
 

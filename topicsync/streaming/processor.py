@@ -31,6 +31,10 @@ STATE_SCHEMA = StructType([
     StructField("offset", LongType()),
     StructField("ts_ms", LongType()),
     StructField("body", StringType()),
+    StructField("first_topic", StringType()),
+    StructField("alerts", LongType()),
+    StructField("join_ts_ms", LongType()),
+    StructField("last_ts_ms", LongType()),
 ])
 
 INPUT_COLUMNS = ["key", "side", "topic", "partition", "offset", "ts_ms", "body"]
@@ -49,6 +53,11 @@ OUTPUT_SCHEMA = StructType([
     StructField("second_ts_ms", LongType()),
     StructField("second_body", StringType()),
     StructField("deadline_ms", LongType()),
+    # Status rows (kind "status"): the key's state after this batch.
+    StructField("done", BooleanType()),
+    StructField("alerts", LongType()),
+    StructField("join_ts_ms", LongType()),
+    StructField("last_ts_ms", LongType()),
 ])
 
 
@@ -68,15 +77,21 @@ class SyncProcessor(StatefulProcessor):
         self.handle = handle
         self.state = handle.getValueState("key_state", STATE_SCHEMA)
 
-    def _emit(self, kind, key, first=None, second=None, deadline=None) -> Row:
+    def _emit(self, kind, key, first=None, second=None, deadline=None, status=None) -> Row:
         f = first or {}
         s = second or {}
+        st = status or {}
         return Row(kind=kind, key=key,
                    first_topic=f.get("topic"), first_partition=f.get("partition"),
                    first_offset=f.get("offset"), first_ts_ms=f.get("ts_ms"), first_body=f.get("body"),
                    second_topic=s.get("topic"), second_partition=s.get("partition"),
                    second_offset=s.get("offset"), second_ts_ms=s.get("ts_ms"), second_body=s.get("body"),
-                   deadline_ms=deadline)
+                   deadline_ms=deadline, done=st.get("done"), alerts=st.get("alerts"),
+                   join_ts_ms=st.get("join_ts_ms"), last_ts_ms=st.get("last_ts_ms"))
+
+    def _status(self, key, current) -> Row:
+        waiting = {} if current["done"] else {"topic": current["first_topic"]}
+        return self._emit("status", key, first=waiting, status=current)
 
     def _current(self):
         if not self.state.exists():
@@ -85,9 +100,11 @@ class SyncProcessor(StatefulProcessor):
         return dict(zip(STATE_SCHEMA.fieldNames(), v))
 
     def _fire(self, key, expiry, current):
-        """Output of a timer expiring at ``expiry`` given the key's state."""
+        """Output of a timer expiring at ``expiry`` given the key's state;
+        counts the alert in ``current``."""
         if current is None or current["done"]:
             return self._emit("orphan", key, deadline=expiry)
+        current["alerts"] = (current["alerts"] or 0) + 1
         return self._emit("delay", key, first=current, deadline=expiry)
 
     def handleInputRows(self, key, rows, timerValues):
@@ -109,24 +126,37 @@ class SyncProcessor(StatefulProcessor):
                 for t in due:
                     out.append(self._fire(k, t, current))
                     self.handle.deleteTimer(t)
+            if current is not None:
+                current["last_ts_ms"] = max(current["last_ts_ms"] or r["ts_ms"], r["ts_ms"])
             if current is not None and current["done"]:
                 continue  # the key joined already: the record is dropped
             if current is None or current["side"] == r["side"]:
-                current = {"done": False, **{c: r[c] for c in INPUT_COLUMNS if c != "key"}}
+                kept = current or {"first_topic": r["topic"], "alerts": 0, "join_ts_ms": None,
+                                   "last_ts_ms": r["ts_ms"]}
+                current = {**kept, "done": False, **{c: r[c] for c in INPUT_COLUMNS if c != "key"}}
                 if self.alerts_enabled:
                     self.handle.registerTimer(r["ts_ms"] + self.window_ms)
                 continue
             out.append(self._emit("joined", k, first=current, second=r))
             if self.alerts_enabled:
                 self.handle.deleteTimer(current["ts_ms"] + self.window_ms)
-            current = {"done": True, "side": None, "topic": None, "partition": None, "offset": None,
-                       "ts_ms": None, "body": None}
+            current = {**current, "done": True, "side": None, "topic": None, "partition": None,
+                       "offset": None, "ts_ms": None, "body": None, "join_ts_ms": r["ts_ms"]}
         if current is not None:
-            self.state.update(tuple(current[c] for c in STATE_SCHEMA.fieldNames()))
+            self._save(current)
+            out.append(self._status(k, current))
         return iter(out)
 
+    def _save(self, current) -> None:
+        self.state.update(tuple(current.get(c) for c in STATE_SCHEMA.fieldNames()))
+
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo):
-        return iter([self._fire(key[0], expiredTimerInfo.getExpiryTimeInMs(), self._current())])
+        current = self._current()
+        out = [self._fire(key[0], expiredTimerInfo.getExpiryTimeInMs(), current)]
+        if current is not None and not current["done"]:
+            self._save(current)
+            out.append(self._status(key[0], current))
+        return iter(out)
 
     def close(self) -> None:
         pass
