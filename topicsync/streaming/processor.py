@@ -10,8 +10,9 @@ key's other timers later fire as orphans, which produce no output record.
 
 Rows of a key within one micro-batch are applied in the synchronization order
 ``(ts, offset, topic, partition)``. Before a row is applied, the key's timers
-that event time has already passed (``deadline + disorder < row ts``) fire,
-so results do not depend on how the input is cut into batches. Rows behind the
+that event time has already passed (``deadline + disorder < row ts``, or the
+deadline is behind the watermark) fire, so results do not depend on how the
+input is cut into batches, and a late row cannot cancel an alert that was due. Rows behind the
 watermark are applied like any other: the watermarked column is dropped before
 this operator, so Spark does not filter them out.
 """
@@ -119,10 +120,12 @@ class SyncProcessor(StatefulProcessor):
                 batch.append(d)
         batch.sort(key=_order)
         current = self._current()
+        watermark = timerValues.getCurrentWatermarkInMs()
         out = []
         for r in batch:
             if self.alerts_enabled:
-                due = sorted(t for t in self.handle.listTimers() if t + self.disorder_ms < r["ts_ms"])
+                due = sorted(t for t in self.handle.listTimers()
+                             if t + self.disorder_ms < r["ts_ms"] or t <= watermark)
                 for t in due:
                     out.append(self._fire(k, t, current))
                     self.handle.deleteTimer(t)
