@@ -45,6 +45,14 @@ class Tables:
     def valid_specs(self) -> list[SyncSpec]:
         return load_valid_specs(self.configs)
 
+    def keyed(self, specs=None, log: DataFrame | None = None) -> DataFrame:
+        """Keyed records of the given jobs, written once to the checkpoint
+        folder: every result of a job reads them instead of parsing the
+        message bodies again."""
+        specs = specs if specs is not None else self.spec()
+        session.checkpoint_root(self.spark)
+        return keyed_records(self.log if log is None else log, specs).checkpoint()
+
     def sync(self, specs=None, log: DataFrame | None = None, **kw) -> Synchronization:
         specs = specs if specs is not None else self.spec()
-        return Synchronization(keyed_records(self.log if log is None else log, specs), specs, **kw)
+        return Synchronization(self.keyed(specs, log), specs, **kw)
