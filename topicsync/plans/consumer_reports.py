@@ -65,3 +65,45 @@ def offset_commit_regressions(spark: SparkSession, tables_dir: str, slice_ms: in
     # since commits are ordered by exactly that pair.
     return scanned.where(F.col("committed_offset") < F.col("prev.committed_offset")).select(
         *GROUP, "commit_ts", "committed_offset", F.col("prev.committed_offset").alias("previous_offset"))
+
+
+# Reference SQL (DuckDB, tables registered as views under their names) for the
+# reports above, used to test them.
+
+CONFIG_VALIDATION_SQL = """
+SELECT config_id,
+       len(reasons) = 0 AS valid,
+       reasons
+FROM (
+  SELECT config_id, list_filter([
+      CASE WHEN topic_one = topic_two THEN 'same_topic' END,
+      CASE WHEN topic_one IN ('key', 'error') OR topic_two IN ('key', 'error') THEN 'reserved_topic' END,
+      CASE WHEN topic_one_keys IS NULL OR len(topic_one_keys) = 0
+                OR topic_two_keys IS NULL OR len(topic_two_keys) = 0
+                OR list_contains(topic_one_keys, '') OR list_contains(topic_two_keys, '')
+           THEN 'empty_keys' END,
+      CASE WHEN window_time_s IS NULL OR window_time_s <= 0 THEN 'bad_window' END,
+      CASE WHEN topic_prefix IS NULL OR topic_prefix = '' THEN 'missing_prefix' END
+    ], lambda x: x IS NOT NULL) AS reasons
+  FROM sync_configs)
+"""
+
+CONSUMER_LAG_SQL = """
+WITH last AS (
+  SELECT group_id, topic, "partition",
+         arg_max(committed_offset, (commit_ts, committed_offset)) AS committed_offset,
+         max(commit_ts) AS last_commit_ts
+  FROM offset_commits GROUP BY ALL),
+ends AS (SELECT topic, "partition", max("offset") + 1 AS end_offset FROM topic_records GROUP BY ALL)
+SELECT l.group_id, l.topic, l."partition", l.committed_offset, l.last_commit_ts, e.end_offset,
+       e.end_offset - l.committed_offset AS lag
+FROM last l LEFT JOIN ends e USING (topic, "partition")
+"""
+
+COMMIT_REGRESSIONS_SQL = """
+WITH c AS (SELECT DISTINCT group_id, topic, "partition", commit_ts, committed_offset FROM offset_commits),
+s AS (SELECT *, lag(committed_offset) OVER (PARTITION BY group_id, topic, "partition"
+                                           ORDER BY commit_ts, committed_offset) AS previous_offset FROM c)
+SELECT group_id, topic, "partition", commit_ts, committed_offset, previous_offset
+FROM s WHERE committed_offset < previous_offset
+"""
