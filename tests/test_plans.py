@@ -3,6 +3,7 @@ operators stay in the JVM, and no window holds a whole key."""
 
 import re
 
+from topicsync.operators.keying import keyed_records
 from topicsync.plans.context import Tables
 
 
@@ -12,7 +13,7 @@ def plan_text(df) -> str:
 
 def test_scan_pushes_topic_filter_and_prunes_columns(spark, sf0001):
     t = Tables(spark, sf0001)
-    plan = plan_text(t.sync().pairs())
+    plan = plan_text(keyed_records(t.log, t.spec()))
     assert "PushedFilters: [In(topic" in plan or "PushedFilters: [IsNotNull(topic), In(topic" in plan
     schemas = re.findall(r"ReadSchema: struct<([^>]*)>", plan)
     assert schemas and all("key:" not in s.split("value")[0] and "timestampType" not in s for s in schemas)
