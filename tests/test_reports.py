@@ -166,3 +166,28 @@ def test_body_schema_and_records(spark, sf0001):
     assert prof.where("path = '' AND json_type = 'object'").count() == 4
     rows = [json.loads(r.record) for r in B.joined_record(spark, sf0001).collect()]
     assert rows and all(list(r)[0] == "key" and len(r) == 3 for r in rows)
+
+
+def test_conflicting_copies_are_flagged(spark):
+    from helpers import BASE_MS, LEFT, log_df
+    from topicsync import session
+    # Made-up copies of one position: two identical, one with another body.
+    rows = [(LEFT, 0, 1, BASE_MS, {"k": "a"}), (LEFT, 0, 1, BASE_MS, {"k": "a"}),
+            (LEFT, 0, 2, BASE_MS, {"k": "b"}), (LEFT, 0, 2, BASE_MS, {"k": "B"}), (LEFT, 0, 3, BASE_MS, None)]
+    folder = session.scratch_dir(spark, "copies")
+    log_df(spark, rows).write.parquet(f"{folder}/topic_records.parquet")
+    got = {r.offset: (r.copies, r.conflicting) for r in M.redelivered_records(spark, folder).collect()}
+    assert got == {1: (2, False), 2: (2, True)}
+
+
+def test_waiting_age_profile(spark, odd):
+    folder, rows = odd
+    m = model.synchronize(model.records(rows, MIRROR), 3_600_000)
+    as_of = max(r["ts"] for r in model.records(rows, MIRROR))
+    want = defaultdict(int)
+    for k, (last, first_ts, n) in m["pending"].items():
+        age = as_of - first_ts
+        label = [lab for lab, h in S.AGE_BUCKETS if age >= h * HOUR][-1]
+        want[(last["topic"], label)] += 1
+    got = {(r.waiting_topic, r.age_bucket): r.keys for r in S.waiting_age_profile(spark, folder).collect()}
+    assert got == dict(want)

@@ -105,6 +105,27 @@ def sync_counts_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.coalesce(F.col("orphans").cast("long"), zero).alias("orphans")))
 
 
+# Wait-age buckets of ``waiting_age_profile``: (label, lower bound in hours).
+AGE_BUCKETS = (("<1h", 0), ("1h-6h", 1), ("6h-1d", 6), ("1d-7d", 24), (">=7d", 168))
+
+
+def waiting_age_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Keys still waiting at the end of the log, by waiting side and by how
+    long they have waited (from their first record to the latest timestamp),
+    to judge the window setting and which upstream stage lags."""
+    t = Tables(spark, tables_dir)
+    s = t.sync()
+    asof = F.broadcast(s.as_of_table)  # one row per configuration
+    age = (F.unix_millis("as_of") - F.unix_millis("first_ts")).alias("age_ms")
+    pend = s.pending().join(asof, "config_id").select("topic", age)
+    bucket = None
+    for label, hours in reversed(AGE_BUCKETS):
+        cond = F.col("age_ms") >= hours * HOUR_MS
+        bucket = F.when(cond, F.lit(label)) if bucket is None else bucket.when(cond, F.lit(label))
+    return pend.groupBy(F.col("topic").alias("waiting_topic"), bucket.alias("age_bucket")).agg(
+        F.count(F.lit(1)).alias("keys"), F.min("age_ms").alias("min_age_ms"), F.max("age_ms").alias("max_age_ms"))
+
+
 def pending_backlog_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per whole UTC hour: keys waiting for their counterpart, keys done, and the
     bytes of the waiting records a live job holds.
