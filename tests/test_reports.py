@@ -191,3 +191,66 @@ def test_waiting_age_profile(spark, odd):
         want[(last["topic"], label)] += 1
     got = {(r.waiting_topic, r.age_bucket): r.keys for r in S.waiting_age_profile(spark, folder).collect()}
     assert got == dict(want)
+
+
+def _keyed_model(rows):
+    recs = model.records(rows, MIRROR)
+    by_key = defaultdict(list)
+    for r in recs:
+        by_key[r["key"]].append(r)
+    for rs in by_key.values():
+        rs.sort(key=model.order)
+    return recs, by_key
+
+
+def test_audit_table(spark, odd):
+    from topicsync.plans import batch_job
+    folder, rows = odd
+    recs, by_key = _keyed_model(rows)
+    m = model.synchronize(recs, HOUR)
+    want = []
+    for key, rs in by_key.items():
+        comp = next((i for i, r in enumerate(rs) if r["topic"] != rs[0]["topic"]), None)
+        waiting = rs if comp is None else rs[:comp]
+        for r in rs:
+            want.append((key, "INCOMING", r["topic"], r["ts"], r["partition"], r["offset"], -1))
+        for prev, r in zip(waiting, waiting[1:]):
+            want.append((key, "DUPLICATE-OVERRIDE", r["topic"], r["ts"], r["partition"], r["offset"],
+                         r["ts"] - prev["ts"]))
+        if comp is not None:
+            c, p = rs[comp], rs[comp - 1]
+            want.append((key, "JOIN", "BOTH", c["ts"], c["partition"], c["offset"], c["ts"] - p["ts"]))
+            for r in rs[comp + 1:]:
+                want.append((key, "DUPLICATE", r["topic"], r["ts"], r["partition"], r["offset"], -1))
+    for key, deadline, c in m["alerts"]:
+        want.append((key, "DELAY", c["topic"], deadline, c["partition"], c["offset"], deadline + HOUR - c["ts"]))
+    for key, deadline in m["orphans"]:
+        want.append((key, "DELAY", "NONE", deadline, None, None, -1))
+    got = [(r.key, r.event, r.topic, ms_of(r.event_ts), r.partition, r.offset, r.duration_ms)
+           for r in batch_job.audit_table(spark, folder).collect()]
+    assert sorted(got, key=str) == sorted(want, key=str)
+
+
+def test_pending_backlog_hourly(spark, odd):
+    folder, rows = odd
+    recs, by_key = _keyed_model(rows)
+    lo = min(r["ts"] for r in recs) // HOUR * HOUR + HOUR
+    hi = max(r["ts"] for r in recs) // HOUR * HOUR + HOUR
+    info = []
+    for rs in by_key.values():
+        comp = next((i for i, r in enumerate(rs) if r["topic"] != rs[0]["topic"]), None)
+        info.append((rs, None if comp is None else rs[comp]["ts"], rs if comp is None else rs[:comp]))
+    want = {}
+    for h in range(lo, hi + 1, HOUR):
+        waiting = done = size = 0
+        for rs, comp_ts, waiting_recs in info:
+            if comp_ts is not None and comp_ts < h:
+                done += 1
+            elif rs[0]["ts"] < h:
+                waiting += 1
+                last = [r for r in waiting_recs if r["ts"] < h][-1]
+                size += len(last["value"]) if last["value"] is not None else 0
+        want[h] = (waiting, done, size)
+    got = {ms_of(r.hour): (r.waiting_keys, r.done_keys, r.waiting_bytes)
+           for r in S.pending_backlog_hourly(spark, folder).collect()}
+    assert got == want
