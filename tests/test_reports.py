@@ -254,3 +254,57 @@ def test_pending_backlog_hourly(spark, odd):
     got = {ms_of(r.hour): (r.waiting_keys, r.done_keys, r.waiting_bytes)
            for r in S.pending_backlog_hourly(spark, folder).collect()}
     assert got == want
+
+
+def test_alert_derived_reports(spark, odd):
+    from topicsync.plans import sync_reports as R
+    folder, rows = odd
+    recs = model.records(rows, MIRROR)
+    m = model.synchronize(recs, HOUR)
+    per_key = defaultdict(list)
+    for key, deadline, _ in m["alerts"]:
+        per_key[key].append(deadline)
+    want = {k: (len(d), min(d), m["pairs"][k][1]["ts"], m["pairs"][k][1]["ts"] - m["pairs"][k][0]["ts"])
+            for k, d in per_key.items() if k in m["pairs"]}
+    got = {r.key: (r.alerts, ms_of(r.first_deadline), ms_of(r.join_ts), r.late_ms)
+           for r in R.alert_then_join_keys(spark, folder).collect()}
+    assert got == want
+    sweep = {r.window_s: (r.alerts, r.alerted_keys, r.late_joins) for r in S.window_time_sweep(spark, folder).collect()}
+    for w in S.SWEEP_WINDOWS_S:
+        mw = model.synchronize(recs, w * 1000)
+        keys = {k for k, _, _ in mw["alerts"]}
+        assert sweep[w] == (len(mw["alerts"]), len(keys), len(keys & set(mw["pairs"])))
+
+
+def test_sync_as_of(spark, odd):
+    from topicsync.plans import sync_reports as R
+    folder, rows = odd
+    cut = int(datetime(2026, 2, 15, tzinfo=timezone.utc).timestamp() * 1000)
+    recs = model.records([r for r in rows if r["ts_ms"] < cut], MIRROR)
+    m = model.synchronize(recs, HOUR)
+    alerts = defaultdict(int)
+    for key, _, _ in m["alerts"]:
+        alerts[key] += 1
+    last = {}
+    for r in recs:
+        last[r["key"]] = max(last.get(r["key"], 0), r["ts"])
+    want = {k: ("joined" if k in m["pairs"] else "waiting", alerts[k], t) for k, t in last.items()}
+    got = {r.key: (r.status, r.alerts, ms_of(r.last_ts)) for r in R.sync_as_of(spark, folder).collect()}
+    assert got == want
+
+
+def test_keyless_records(spark, odd):
+    folder, rows = odd
+    want = {}
+    for (topic, part, off), r in distinct(rows).items():
+        if topic not in (MIRROR["left"], MIRROR["right"]):
+            continue
+        ok, obj = model.parse(r["value"])
+        if not ok:
+            continue
+        paths = MIRROR["left_paths"] if topic == MIRROR["left"] else MIRROR["right_paths"]
+        kinds = [model.kind_text(obj, p)[0] for p in paths]
+        if all(k in ("missing", "null", "container") for k in kinds):
+            want[(topic, part, off)] = (model.key_of(obj, paths), r["value"] is None)
+    got = {(r.topic, r.partition, r.offset): (r.key, r.null_value) for r in M.keyless_records(spark, folder).collect()}
+    assert got == want
