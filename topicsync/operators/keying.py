@@ -31,6 +31,26 @@ def as_list(specs) -> list[SyncSpec]:
     return [specs] if isinstance(specs, SyncSpec) else list(specs)
 
 
+def decoded_and_keyed(log: DataFrame, spec: SyncSpec) -> DataFrame:
+    """One pass over the bodies for a whole job: every log position of the
+    input (copies once) with its key when readable, and why not otherwise.
+    Columns: ``NARROW`` plus ``ok`` and ``reason`` (``key`` NULL when not ok).
+    A record of a third topic fails the job."""
+    dec = decode(log)
+    side = topic_guard(F.col("topic"), spec)
+    key = F.when(side == 0, key_text(F.col("variant"), spec.left_paths)).otherwise(
+        key_text(F.col("variant"), spec.right_paths))
+    return dec.select(
+        F.lit(spec.config_id).cast("long").alias("config_id"), F.when(F.col("ok"), key).alias("key"),
+        side.alias("side"), "topic", "partition", "offset", "ts", "value_len", "ok", "reason",
+    ).distinct()
+
+
+def readable_part(decoded: DataFrame) -> DataFrame:
+    """The keyed records (``NARROW`` plus ``o``) of ``decoded_and_keyed`` rows."""
+    return decoded.where("ok").select(*NARROW).withColumn("o", order_struct())
+
+
 def keyed_records(log: DataFrame, specs, guard: bool = False) -> DataFrame:
     """Key the records of one or more synchronizations in a single scan.
 

@@ -17,12 +17,11 @@ from pyspark.sql import functions as F
 from topicsync import session
 from topicsync.config import SyncSpec
 from topicsync.operators.audit import AUDIT_COLUMNS, audit_counts_daily, audit_events, wait_durations
-from topicsync.operators.keying import keyed_records
+from topicsync.operators.keying import decoded_and_keyed, readable_part
 from topicsync.operators.shaping import delay_records, encode_messages, joined_records, message_bodies
 from topicsync.operators.sync import Synchronization
 from topicsync.plans.context import Tables
 from topicsync.sinks.writers import read_sink, write_messages
-from topicsync.sources.topic_log import unreadable
 
 
 @dataclass
@@ -44,11 +43,15 @@ def run_sync_job(spark: SparkSession, log: DataFrame, spec: SyncSpec, out_root:
     """
     session.checkpoint_root(spark)
     source = log.where(F.col("topic").isin(*spec.topics)) if subscribe else log
-    keyed = keyed_records(source, spec, guard=True).checkpoint()
-    sync = Synchronization(keyed, spec)
+    # Bodies are parsed once: keys of readable records and reasons of the
+    # others come from one pass, kept (narrow) for every output below.
+    decoded = decoded_and_keyed(source, spec).checkpoint()
+    sync = Synchronization(readable_part(decoded), spec)
     out = JobOutputs(out_root, spec.joined_sink, spec.delay_sink,
                      f"{out_root.rstrip('/')}/audit", f"{out_root.rstrip('/')}/quarantine")
-    unreadable(source).write.mode("overwrite").parquet(out.quarantine_path)
+    decoded.where(~F.col("ok")).select(
+        "topic", "partition", "offset", "ts", F.col("value_len").alias("size_bytes"), "reason",
+    ).write.mode("overwrite").parquet(out.quarantine_path)
     bodies = message_bodies(source)
     joined = joined_records(sync.pairs(), bodies)
     write_messages(encode_messages(joined, spec.joined_sink), out_root, spec.joined_sink, kafka)

@@ -68,10 +68,12 @@ def two_topic_source(log: DataFrame, spec: SyncSpec) -> DataFrame:
 def decode(log: DataFrame) -> DataFrame:
     """Decode raw messages (any number of copies per position).
 
-    Columns: ``topic, partition, offset, ts, ts_ms, value_len, ok, body,
-    variant``. ``value_len`` is the value's length in bytes (NULL for a NULL
-    value); ``ok``, ``body`` and ``variant`` are described in
-    ``functions.json_text.decode_columns``. The message key is not decoded.
+    Columns: ``topic, partition, offset, ts, ts_ms, value_len, ok, reason,
+    body, variant``. ``value_len`` is the value's length in bytes (NULL for a
+    NULL value); ``ok``, ``body`` and ``variant`` are described in
+    ``functions.json_text.decode_columns``; ``reason`` says why a value is
+    unreadable (``invalid_utf8`` or ``invalid_json``). The message key is not
+    decoded.
     """
     dec = decode_columns(F.col("value"))
     return log.select(
@@ -80,6 +82,8 @@ def decode(log: DataFrame) -> DataFrame:
         F.unix_millis(F.col("timestamp")).alias("ts_ms"),
         F.octet_length("value").cast("long").alias("value_len"),
         dec["ok"].alias("ok"),
+        F.when(~dec["ok"], F.when(~dec["utf8"], F.lit("invalid_utf8")).otherwise(F.lit("invalid_json")))
+         .alias("reason"),
         dec["body"].alias("body"),
         dec["variant"].alias("variant"),
     )
@@ -98,13 +102,8 @@ def unreadable(log: DataFrame) -> DataFrame:
     ``invalid_utf8`` when the bytes are not UTF-8, else ``invalid_json``. The
     log position is kept so the message can be repaired and replayed.
     """
-    dec = decode_columns(F.col("value"))
-    bad = log.select(
-        "topic", "partition", "offset", F.col("timestamp").alias("ts"),
-        F.octet_length("value").cast("long").alias("size_bytes"),
-        F.when(~dec["utf8"], F.lit("invalid_utf8")).otherwise(F.lit("invalid_json")).alias("reason"),
-        dec["ok"].alias("ok"),
-    ).where(~F.col("ok")).drop("ok")
+    bad = decode(log).where(~F.col("ok")).select(
+        *POSITION, "ts", F.col("value_len").alias("size_bytes"), "reason")
     return bad.dropDuplicates(POSITION)
 
 
