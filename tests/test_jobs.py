@@ -3,7 +3,6 @@
 import json
 
 import pytest
-from pyspark.sql import functions as F
 
 from helpers import BASE_MS, LEFT, MIN, RIGHT, SPEC, log_df
 from topicsync import session

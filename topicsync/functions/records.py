@@ -8,8 +8,6 @@ escaped by Spark's JSON writer.
 
 from __future__ import annotations
 
-import json
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -20,11 +18,6 @@ def json_string(value: Column) -> Column:
     return F.substr(wrapped, F.lit(6), F.length(wrapped) - F.lit(6))
 
 
-def json_name(name: str) -> str:
-    """A fixed field name as JSON text."""
-    return json.dumps(name, ensure_ascii=False)
-
-
 def body_or_null(body: Column) -> Column:
     """A body's JSON text, or ``null`` for a NULL message value."""
     return F.coalesce(body, F.lit("null"))
