@@ -65,11 +65,17 @@ def checkpoint_root(spark: SparkSession) -> str:
     Only when it is unset (local runs and tests) is a fresh temporary folder
     created and registered.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    root = (spark.conf.get("spark.checkpoint.dir", None)
+            or sc.getConf().get("spark.checkpoint.dir", None))
+    if not root and sc.getCheckpointDir():
+        # A checkpoint folder set on the context (Spark adds a sub-folder).
+        root = sc.getCheckpointDir().rsplit("/", 1)[0]
     if not root:
         root = tempfile.mkdtemp(prefix="topicsync-")
         spark.conf.set("spark.checkpoint.dir", root)
-    spark.sparkContext.setCheckpointDir(root)
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(root)
     return root
 
 
