@@ -308,3 +308,32 @@ def test_keyless_records(spark, odd):
             want[(topic, part, off)] = (model.key_of(obj, paths), r["value"] is None)
     got = {(r.topic, r.partition, r.offset): (r.key, r.null_value) for r in M.keyless_records(spark, folder).collect()}
     assert got == want
+
+
+def test_key_text_collisions(spark):
+    from helpers import BASE_MS, LEFT, RIGHT, log_df
+    from topicsync import session
+    # Made-up coordinates that collapse into one key text.
+    def body(g, a, v):
+        return {"input": {"input": {"groupId": g, "artifactId": a, "version": v}}}
+
+    def deep(g, a, v):
+        return {"input": {"input": {"input": {"groupId": g, "artifactId": a, "version": v}}}}
+
+    rows = [("eco.repo_mirror.out", 0, 1, BASE_MS, body("g", "a", "3.0")),
+            ("eco.metastore.out", 0, 2, BASE_MS, '{"input":{"input":{"input":'
+             '{"groupId":"g","artifactId":"a","version":3.0}}}}'),
+            ("eco.repo_mirror.out", 0, 3, BASE_MS, body("x:y", "z", "1")),
+            ("eco.metastore.out", 0, 4, BASE_MS, deep("x", "y:z", "1")),
+            ("eco.repo_mirror.out", 0, 5, BASE_MS, body("same", "same", "1")),
+            ("eco.metastore.out", 0, 6, BASE_MS, deep("same", "same", "1")),
+            ("eco.metastore.out", 0, 7, BASE_MS, '{"input":{"input":{"input":'
+             '{"groupId":"n","artifactId":"n","version":2.10}}}}'),
+            ("eco.metastore.out", 0, 8, BASE_MS, '{"input":{"input":{"input":'
+             '{"groupId":"n","artifactId":"n","version":2.1}}}}')]
+    folder = session.scratch_dir(spark, "collisions")
+    log_df(spark, rows).write.parquet(f"{folder}/topic_records.parquet")
+    spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001", "sync_configs.parquet")) \
+        .write.parquet(f"{folder}/sync_configs.parquet")
+    got = {r.key: (r.tuples, r.records) for r in M.key_text_collisions(spark, folder).collect()}
+    assert got == {"g:a:3.0": (2, 2), "x:y:z:1": (2, 2), "n:n:2.1": (2, 2)}

@@ -115,12 +115,14 @@ def path_types_udf(bodies: pd.Series) -> pd.Series:
     return bodies.map(lambda b: [{"path": p, "json_type": t} for p, t in path_types(b)])
 
 
-def raw_tuple_udf(paths: list[str]):
-    """A pandas UDF giving ``raw_tuple`` of a body column for fixed ``paths``."""
-    fixed = list(paths)
+def raw_tuple_udf(left_topic: str, left_paths: list[str], right_paths: list[str]):
+    """A pandas UDF of ``(topic, body)`` giving ``raw_tuple`` of the body at its
+    side's paths (the left topic's paths, else the right's)."""
+    lp, rp = list(left_paths), list(right_paths)
 
     @F.pandas_udf(T.StringType())
-    def udf(bodies: pd.Series) -> pd.Series:
-        return bodies.map(lambda b: raw_tuple(None if pd.isna(b) else b, fixed))
+    def udf(topics: pd.Series, bodies: pd.Series) -> pd.Series:
+        return pd.Series([raw_tuple(None if pd.isna(b) else b, lp if t == left_topic else rp)
+                          for t, b in zip(topics, bodies)])
 
     return udf

@@ -63,32 +63,24 @@ def keyed_records(log: DataFrame, specs, guard: bool = False) -> DataFrame:
     if guard:
         if len(specs) != 1:
             raise ValueError("the topic guard applies to one synchronization")
-        spec = specs[0]
-        source = log
-    else:
-        topics = sorted({t for s in specs for t in s.topics})
-        source = log.where(F.col("topic").isin(*topics))
-    dec = decode(source).where("ok")
-    if guard:
-        side = topic_guard(F.col("topic"), spec)
-        keyed = dec.select(
-            F.lit(spec.config_id).cast("long").alias("config_id"),
-            F.when(side == 0, key_text(F.col("variant"), spec.left_paths))
-             .otherwise(key_text(F.col("variant"), spec.right_paths)).alias("key"),
-            side.alias("side"),
-            "topic", "partition", "offset", "ts", "value_len")
-    else:
-        members = []
-        for s in specs:
-            for side in (0, 1):
-                members.append(F.when(
-                    F.col("topic") == F.lit(s.topic(side)),
-                    F.struct(F.lit(s.config_id).cast("long").alias("config_id"),
-                             key_text(F.col("variant"), s.paths(side)).alias("key"),
-                             F.lit(side).alias("side"))))
-        keyed = (dec.select(F.explode(F.filter(F.array(*members), lambda m: m.isNotNull())).alias("m"),
-                            "topic", "partition", "offset", "ts", "value_len")
-                 .select("m.config_id", "m.key", "m.side", "topic", "partition", "offset", "ts", "value_len"))
+        return readable_part(decoded_and_keyed(log, specs[0]))
+    topics = sorted({t for s in specs for t in s.topics})
+    dec = decode(log.where(F.col("topic").isin(*topics)))
+    # Keys are computed in a projection, where Spark evaluates each shared
+    # subexpression (the value at a path, its type) once per row; the parse
+    # itself happens once, below. Unreadable rows get no key.
+    key_cols, members = [], []
+    for s in specs:
+        for side in (0, 1):
+            name = f"_key_{s.config_id}_{side}"
+            key_cols.append(F.when(F.col("ok") & (F.col("topic") == F.lit(s.topic(side))),
+                                   key_text(F.col("variant"), s.paths(side))).alias(name))
+            members.append(F.struct(F.lit(s.config_id).cast("long").alias("config_id"),
+                                    F.col(name).alias("key"), F.lit(side).alias("side")))
+    with_keys = dec.select("topic", "partition", "offset", "ts", "value_len", *key_cols)
+    keyed = (with_keys.select(F.explode(F.filter(F.array(*members), lambda m: m["key"].isNotNull())).alias("m"),
+                              "topic", "partition", "offset", "ts", "value_len")
+             .select("m.config_id", "m.key", "m.side", "topic", "partition", "offset", "ts", "value_len"))
     # Copies of a log position are identical, so whole rows deduplicate them;
     # the aggregation runs map-side first.
     return keyed.distinct().withColumn("o", order_struct())
