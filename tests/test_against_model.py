@@ -71,3 +71,11 @@ def test_random_logs_match_model(spark, seed):
     sync = Synchronization(keyed_records(log_df(spark, rows), SPEC), SPEC, slice_ms=7 * MIN)
     m = model.synchronize(model.records(model_rows(rows), model_spec(SPEC)), SPEC.window_ms, SPEC.disorder_ms)
     compare(sync, m)
+
+
+def test_hot_keys_are_salted_with_equal_results(spark):
+    rows = random_log(5, n=400)
+    m = model.synchronize(model.records(model_rows(rows), model_spec(SPEC)), SPEC.window_ms, SPEC.disorder_ms)
+    # Any key with more than three records is spread over several join tasks.
+    sync = Synchronization(keyed_records(log_df(spark, rows), SPEC), SPEC, slice_ms=7 * MIN, hot_key_records=3)
+    compare(sync, m)

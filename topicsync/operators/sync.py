@@ -36,6 +36,9 @@ SCOPE = ["config_id", "key"]
 
 # Width of the time slices that bound one task of an ordered lookup.
 DEFAULT_SLICE_MS = 60_000
+# Records of one key that one task of the records-with-key-state join takes;
+# a key with more is spread over several tasks (salted).
+DEFAULT_HOT_KEY_RECORDS = 2_000_000
 
 
 def ms(ts: Column) -> Column:
@@ -62,8 +65,10 @@ class Synchronization:
     """
 
     def __init__(self, records: DataFrame, specs, as_of: str | None = None,
-                 slice_ms: int = DEFAULT_SLICE_MS, armed: DataFrame | None = None):
+                 slice_ms: int = DEFAULT_SLICE_MS, armed: DataFrame | None = None,
+                 hot_key_records: int = DEFAULT_HOT_KEY_RECORDS):
         self.records = records
+        self.hot_key_records = hot_key_records
         self.specs = as_list(specs)
         self.as_of = as_of
         self.slice_ms = slice_ms
@@ -118,11 +123,36 @@ class Synchronization:
                 "config_id", F.lit(self.as_of).cast("timestamp").alias("as_of"))
         return self.records.groupBy("config_id").agg(F.max("ts").alias("as_of"))
 
+    @cached_property
+    def hot_keys(self) -> DataFrame:
+        """Keys with more than ``hot_key_records`` records and the number of
+        tasks (``salts``) their records are spread over. At most (all records
+        / ``hot_key_records``) rows: a bound that makes broadcasting it safe."""
+        per_task = self.hot_key_records
+        return self.summary.where(F.col("records") > per_task).select(
+            *SCOPE, F.ceil(F.col("records") / F.lit(per_task)).cast("int").alias("salts"))
+
+    def join_key_state(self, rows: DataFrame, per_key: DataFrame, spread_by: list[str],
+                       how: str = "inner") -> DataFrame:
+        """Join many ``rows`` per key with one ``per_key`` row per key.
+
+        Rows of a hot key are spread over its salts by a hash of
+        ``spread_by``; its per-key row is repeated once per salt. Other keys
+        join as usual (one salt), so no task receives all rows of a key.
+        """
+        hot = F.broadcast(self.hot_keys)
+        spread = rows.join(hot, SCOPE, "left").withColumn(
+            "salt", F.when(F.col("salts").isNull(), F.lit(0))
+            .otherwise(F.pmod(F.xxhash64(*spread_by), F.col("salts"))).cast("int")).drop("salts")
+        repeated = per_key.join(hot, SCOPE, "left").withColumn(
+            "salt", F.explode(F.sequence(F.lit(0), F.coalesce(F.col("salts"), F.lit(1)) - 1))).drop("salts")
+        return spread.join(repeated, [*SCOPE, "salt"], how).drop("salt")
+
     @cached_property
     def annotated(self) -> DataFrame:
         """Records with their key's state and ``stage``: waiting, completing or dropped."""
         keys = self.summary.select(*SCOPE, "completing", "first_side", "last")
-        joined = self.records.join(keys, SCOPE)
+        joined = self.join_key_state(self.records, keys, ["topic", "partition", "offset"])
         stage = (F.when(F.col("completing").isNull() | (F.col("o") < F.col("completing")), F.lit("waiting"))
                  .when(F.col("o") == F.col("completing"), F.lit("completing"))
                  .otherwise(F.lit("dropped")))
@@ -165,7 +195,7 @@ class Synchronization:
     def outcomes(self) -> DataFrame:
         """Every record with its outcome: joined, overridden, pending or dropped."""
         pred = self.predecessors.select(*SCOPE, "predecessor")
-        rec = self.annotated.join(pred, SCOPE, "left")
+        rec = self.join_key_state(self.annotated, pred, ["topic", "partition", "offset"], "left")
         outcome = (F.when(F.col("stage") == "dropped", F.lit("dropped"))
                    .when(F.col("stage") == "completing", F.lit("joined"))
                    .when(F.col("o") == F.col("predecessor"), F.lit("joined"))
@@ -246,7 +276,7 @@ class Synchronization:
         """Timers of joined keys that expire after the join and before ``as_of``:
         ``config_id, key, deadline``."""
         pred = self.predecessors.select(*SCOPE, ms(F.col("predecessor")["ts"]).alias("pred_ms"))
-        timers = self._timers().where(F.col("completing").isNotNull()).join(pred, SCOPE)
+        timers = self.join_key_state(self._timers().where(F.col("completing").isNotNull()), pred, ["t_ms"])
         found = timers.where(
             (F.col("t_ms") != F.col("pred_ms"))
             & (F.col("horizon_ms") <= F.col("reach_ms")) & (F.col("reach_ms") < F.col("as_of_ms")))
