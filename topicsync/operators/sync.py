@@ -132,6 +132,11 @@ class Synchronization:
         return self.summary.where(F.col("records") > per_task).select(
             *SCOPE, F.ceil(F.col("records") / F.lit(per_task)).cast("int").alias("salts"))
 
+    @cached_property
+    def has_hot_keys(self) -> bool:
+        """Whether any key needs salting (a small job over the per-key summary)."""
+        return self.hot_keys.limit(1).count() > 0
+
     def join_key_state(self, rows: DataFrame, per_key: DataFrame, spread_by: list[str],
                        how: str = "inner") -> DataFrame:
         """Join many ``rows`` per key with one ``per_key`` row per key.
@@ -139,7 +144,10 @@ class Synchronization:
         Rows of a hot key are spread over its salts by a hash of
         ``spread_by``; its per-key row is repeated once per salt. Other keys
         join as usual (one salt), so no task receives all rows of a key.
+        Without hot keys the plain join is planned.
         """
+        if not self.has_hot_keys:
+            return rows.join(per_key, SCOPE, how)
         hot = F.broadcast(self.hot_keys)
         spread = rows.join(hot, SCOPE, "left").withColumn(
             "salt", F.when(F.col("salts").isNull(), F.lit(0))
