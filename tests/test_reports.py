@@ -337,3 +337,25 @@ def test_key_text_collisions(spark):
         .write.parquet(f"{folder}/sync_configs.parquet")
     got = {r.key: (r.tuples, r.records) for r in M.key_text_collisions(spark, folder).collect()}
     assert got == {"g:a:3.0": (2, 2), "x:y:z:1": (2, 2), "n:n:2.1": (2, 2)}
+
+
+def test_path_text_and_coverage(spark, odd):
+    folder, rows = odd
+    want = {}
+    cover = defaultdict(int)
+    for (topic, part, off), r in distinct(rows).items():
+        if topic not in (MIRROR["left"], MIRROR["right"]):
+            continue
+        ok, obj = model.parse(r["value"])
+        if not ok:
+            continue
+        paths = MIRROR["left_paths"] if topic == MIRROR["left"] else MIRROR["right_paths"]
+        want[(topic, part, off)] = model.kind_text(obj, paths[2])
+        side = "one" if topic == MIRROR["left"] else "two"
+        for p in paths:
+            cover[(side, p, model.kind_text(obj, p)[0])] += 1
+    got = {(r.topic, r.partition, r.offset): (r.kind, r.text) for r in M.json_path_text(spark, folder).collect()}
+    assert got == want
+    cov = {(r.side, r.path, r.kind): r.records for r in M.key_path_coverage(spark, folder).collect()
+           if r.config_id == 101}
+    assert cov == dict(cover)
