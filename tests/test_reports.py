@@ -359,3 +359,27 @@ def test_path_text_and_coverage(spark, odd):
     cov = {(r.side, r.path, r.kind): r.records for r in M.key_path_coverage(spark, folder).collect()
            if r.config_id == 101}
     assert cov == dict(cover)
+
+
+def test_audit_and_alert_summaries(spark, sf0001):
+    from topicsync.operators.audit import audit_counts_daily, wait_durations
+    from topicsync.plans import batch_job
+    from topicsync.plans import sync_reports as R
+    audit = batch_job.audit_table(spark, sf0001)
+    rows = audit.collect()
+    timed = defaultdict(list)
+    daily = defaultdict(list)
+    for r in rows:
+        daily[(r.event_ts.date(), r.event)].append(r.key)
+        if r.event in ("JOIN", "DUPLICATE-OVERRIDE") or (r.event == "DELAY" and r.topic != "NONE"):
+            timed[r.event].append(r.duration_ms)
+    got = {r.event: (r.events, r.min_ms, r.avg_ms, r.max_ms) for r in wait_durations(audit).collect()}
+    assert got == {e: (len(v), min(v), sum(v) / len(v), max(v)) for e, v in timed.items()}
+    got = {(r.day, r.event): (r.events, r.keys) for r in audit_counts_daily(audit).collect()}
+    assert got == {k: (len(v), len(set(v))) for k, v in daily.items()}
+    alerts = R.overdue_alerts(spark, sf0001).collect()
+    per = defaultdict(list)
+    for a in alerts:
+        per[(a.deadline.date(), a.missing_topic)].append(a.key)
+    got = {(r.day, r.missing_topic): (r.alerts, r.keys) for r in S.alert_rate_daily(spark, sf0001).collect()}
+    assert got == {k: (len(v), len(set(v))) for k, v in per.items()}
