@@ -49,15 +49,17 @@ def _pieces(text: str, limit: int) -> Iterator[str]:
     yield text[start:] if start else text
 
 
-@lru_cache(maxsize=1)
-def lower_letters() -> np.ndarray:
-    """For every code point its lower-case letter, or a blank if it is no letter."""
+@lru_cache(maxsize=2)
+def lower_letters(digits: bool = False) -> np.ndarray:
+    """For every code point its lower-case letter, or a blank if it is no letter (or digit, if these count)."""
     table = np.full(0x110000, BLANK, np.uint32)
     for code in range(0x32000):
         char = chr(code)
         if char.isalpha():
             lower = char.lower()
             table[code] = ord(lower) if len(lower) == 1 else code
+        elif digits and char.isdigit():
+            table[code] = code
     return table
 
 
