@@ -35,7 +35,7 @@ MAX_SOURCES = 200
 #: By default a source weighs its number of rows to this power, which lifts small sources.
 FLATTENING = 0.5
 #: Rows of a source that are put in order at once, about.
-SORTED_ROWS = 100_000
+SORTED_ROWS = 5_000
 
 
 def period_order(shares: Sequence[int]) -> list[list[int]]:
