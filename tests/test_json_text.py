@@ -57,3 +57,14 @@ def test_missing_paths_keep_their_separators(spark):
     df = spark.createDataFrame([(b"{}",), (None,)], "value binary")
     dec = decode_columns(F.col("value"))
     assert [r[0] for r in df.select(key_text(dec["variant"], ["a", "b", "c"])).collect()] == ["::", "::"]
+
+
+def test_only_one_whole_value_is_readable(spark):
+    """Made-up broken texts are refused; long, deep and large values are read."""
+    texts = {'{"v":1}]': False, '{"v":1}] junk': False, '{"v":1}],[{"v":2}': False, "{},{}": False, "": False,
+             "NaN": False, "{'v':1}": False, "null": True, ' {"v":1,"v":2} ': True,
+             '{"v":"' + "x" * 21_000_000 + '"}': True, "[" * 1100 + "]" * 1100: True, '{"v":' + "1" * 1100 + "}": True}
+    rows = [(n, text.encode()) for n, text in enumerate(texts)]
+    df = spark.createDataFrame(rows, "n int, value binary")
+    got = {r.n: r.ok for r in df.select("n", decode_columns(F.col("value"))["ok"].alias("ok")).collect()}
+    assert got == dict(enumerate(texts.values()))

@@ -22,7 +22,7 @@ def run(spark, rows, spec=SPEC, slice_ms=500 * MIN, arrival="timestamp", parts=N
         log = log.withColumn("arrival", F.col(arrival))
     slices = replay_slices(log, f"{work}/staging", BASE_MS, slice_ms, arrival=arrival)
     out = None
-    for part in parts(slices) if parts else [slices]:
+    for part in parts(slices) if parts else [[n] for n in slices]:
         release(spark, f"{work}/staging", f"{work}/input", part)
         query, out = start_sync_stream(read_log_stream(spark, f"{work}/input"), spec, f"{work}/out",
                                        f"{work}/checkpoint")
@@ -74,10 +74,11 @@ def test_late_pair_still_joins_and_alerts(spark):
     log = log.withColumn("arrival", F.timestamp_millis(expr))
     work = session.scratch_dir(spark, "late")
     slices = replay_slices(log, f"{work}/staging", BASE_MS, 300 * MIN, arrival="arrival")
-    release(spark, f"{work}/staging", f"{work}/input", slices)
-    query, out = start_sync_stream(read_log_stream(spark, f"{work}/input"), SPEC, f"{work}/out",
-                                   f"{work}/checkpoint")
-    query.awaitTermination()
+    for n in slices:
+        release(spark, f"{work}/staging", f"{work}/input", [n])
+        query, out = start_sync_stream(read_log_stream(spark, f"{work}/input"), SPEC, f"{work}/out",
+                                       f"{work}/checkpoint")
+        query.awaitTermination()
     ev = read_events(spark, out)
     joined = {r.key: (r.first_offset, r.second_offset) for r in ev.where("kind = 'joined'").collect()}
     assert joined == {"late": (1, 4), "x": (2, 3)}
@@ -91,3 +92,23 @@ def test_alerts_off_writes_an_empty_delay_output(spark):
               spec=spec, name="off")
     assert os.path.isdir(f"{out.root}/{out.delay_topic}")
     assert read_sink(spark, out.root, out.delay_topic).count() == 0
+
+
+def test_outputs_go_to_kafka_when_asked(spark, monkeypatch):
+    """No broker is needed: a stand-in takes the place of the message writer."""
+    from topicsync.streaming import job
+    written = []
+    monkeypatch.setattr(job, "write_messages", lambda messages, root, topic, kafka=None, batch_id=None:
+                        written.append((topic, kafka, messages.count())))
+    work = session.scratch_dir(spark, "kafka")
+    log = log_df(spark, [(LEFT, 0, 1, BASE_MS, {"k": "a"}), (RIGHT, 0, 1, BASE_MS + MIN, {"k": "a"})])
+    slices = replay_slices(log, f"{work}/staging", BASE_MS, 500 * MIN)
+    release(spark, f"{work}/staging", f"{work}/input", slices)
+    options = {"kafka.bootstrap.servers": "broker:9092"}
+    query, _ = start_sync_stream(read_log_stream(spark, f"{work}/input"), SPEC, f"{work}/out", f"{work}/checkpoint",
+                                 kafka=options)
+    query.awaitTermination()
+    assert query.exception() is None
+    assert {t for t, _, _ in written} == {SPEC.joined_sink, SPEC.delay_sink}
+    assert all(k == options for _, k, _ in written)
+    assert sum(n for t, _, n in written if t == SPEC.joined_sink) == 1

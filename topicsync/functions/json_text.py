@@ -23,11 +23,20 @@ def raw_text(value: Column) -> Column:
     return F.when(F.startswith(text, F.lit(BOM)), F.substring(text, 2, 2_147_483_647)).otherwise(text)
 
 
-def _wrapped(text: Column) -> Column:
-    # Wrapping the text in brackets makes the parser reject anything after the
-    # first value ("{} x", "{}{}") and shows a second value ("{},{}") as a
-    # second array element.
-    return F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+# A message of any size that the job accepts may be one long or deep value.
+PARSER_OPTIONS = {"maxStringLen": "2147483647", "maxNestingDepth": "2147483647", "maxNumLen": "2147483647",
+                  "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
+def _wrapped(text: Column) -> tuple[Column, Column]:
+    """An array of the text's value and the text's hash, and that hash.
+
+    A reader stops after the first value. Only a text that is exactly one value
+    leaves the hash as the second and last element, whatever brackets or commas
+    it holds.
+    """
+    mark = F.xxhash64(text)
+    return F.from_json(F.concat(F.lit("["), text, F.lit(","), mark.cast("string"), F.lit("]")), "variant", PARSER_OPTIONS), mark
 
 
 def decode_columns(value: Column) -> dict[str, Column]:
@@ -43,10 +52,10 @@ def decode_columns(value: Column) -> dict[str, Column]:
     """
     text = raw_text(value)
     utf8 = F.is_valid_utf8(value.cast("string"))
-    wrapped = _wrapped(text)
+    wrapped, mark = _wrapped(text)
     first = F.try_variant_get(wrapped, "$[0]", "variant")
-    second = F.try_variant_get(wrapped, "$[1]", "variant")
-    readable = utf8 & wrapped.isNotNull() & first.isNotNull() & second.isNull()
+    whole = (F.try_variant_get(wrapped, "$[1]", "bigint") == mark) & F.try_variant_get(wrapped, "$[2]", "variant").isNull()
+    readable = utf8 & first.isNotNull() & whole
     ok = value.isNull() | F.coalesce(readable, F.lit(False))
     return {
         "text": text,

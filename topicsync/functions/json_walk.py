@@ -106,13 +106,18 @@ def raw_tuple(text: str | None, paths: list[str]) -> str:
                       ensure_ascii=False)
 
 
+def _as_text(text: str) -> str:
+    """Half of a surrogate pair, which an escape can spell, is no character: it becomes a question mark."""
+    return text.encode("utf-8", "replace").decode("utf-8")
+
+
 PATH_TYPES = T.ArrayType(T.StructType([T.StructField("path", T.StringType()),
                                        T.StructField("json_type", T.StringType())]))
 
 
 @F.pandas_udf(PATH_TYPES)
 def path_types_udf(bodies: pd.Series) -> pd.Series:
-    return bodies.map(lambda b: [{"path": p, "json_type": t} for p, t in path_types(b)])
+    return bodies.map(lambda b: [{"path": _as_text(p), "json_type": t} for p, t in path_types(b)])
 
 
 def raw_tuple_udf(left_topic: str, left_paths: list[str], right_paths: list[str]):
@@ -122,7 +127,7 @@ def raw_tuple_udf(left_topic: str, left_paths: list[str], right_paths: list[str]
 
     @F.pandas_udf(T.StringType())
     def udf(topics: pd.Series, bodies: pd.Series) -> pd.Series:
-        return pd.Series([raw_tuple(None if pd.isna(b) else b, lp if t == left_topic else rp)
+        return pd.Series([_as_text(raw_tuple(None if pd.isna(b) else b, lp if t == left_topic else rp))
                           for t, b in zip(topics, bodies)])
 
     return udf

@@ -31,6 +31,7 @@ class JobOutputs:
     delay_topic: str
     audit_path: str
     quarantine_path: str
+    sync: Synchronization
 
 
 def run_sync_job(spark: SparkSession, log: DataFrame, spec: SyncSpec, out_root: str,
@@ -48,7 +49,7 @@ def run_sync_job(spark: SparkSession, log: DataFrame, spec: SyncSpec, out_root:
     decoded = decoded_and_keyed(source, spec).checkpoint()
     sync = Synchronization(readable_part(decoded), spec)
     out = JobOutputs(out_root, spec.joined_sink, spec.delay_sink,
-                     f"{out_root.rstrip('/')}/audit", f"{out_root.rstrip('/')}/quarantine")
+                     f"{out_root.rstrip('/')}/audit", f"{out_root.rstrip('/')}/quarantine", sync)
     decoded.where(~F.col("ok")).select(
         "topic", "partition", "offset", "ts", F.col("value_len").alias("size_bytes"), "reason",
     ).write.mode("overwrite").parquet(out.quarantine_path)

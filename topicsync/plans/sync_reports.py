@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from topicsync import session
+from topicsync.plans.batch_job import run_sync_job
 from topicsync.plans.context import MIRROR_STORE, SCAN_MIRROR, STORE_CALLGRAPH, Tables
 
 PAIR_COLUMNS = ["key", "first_topic", "first_partition", "first_offset", "first_ts",
@@ -26,8 +28,11 @@ def sync_join(spark: SparkSession, tables_dir: str, config_id: int = MIRROR_STOR
 
 
 def sync_alerts_disabled(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Pairs of the metastore-to-call-graph job, whose alerts are switched off."""
-    return sync_join(spark, tables_dir, STORE_CALLGRAPH)
+    """Pairs of the metastore-to-call-graph job, whose alerts are switched off:
+    the job runs as configured and writes its delay output, which stays empty."""
+    t = Tables(spark, tables_dir)
+    out = run_sync_job(spark, t.log, t.spec(STORE_CALLGRAPH), session.scratch_dir(spark, "alerts-off"))
+    return out.sync.pairs().select(*PAIR_COLUMNS)
 
 
 def pending_latest(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -78,11 +78,13 @@ def _delay_json(spec: SyncSpec) -> tuple[F.Column, F.Column]:
     ])
 
 
-def write_batch(spec: SyncSpec, out: StreamOutputs, label: str | None = None):
+def write_batch(spec: SyncSpec, out: StreamOutputs, label: str | None = None, kafka: dict[str, str] | None = None):
     """The ``foreachBatch`` function writing both sinks from one batch of events.
 
     Event rows (joins, alerts, orphan timers) go to the events table and the
     keys' status rows to the status table, tagged with ``label`` (the run).
+    With ``kafka`` options both outputs go to their topics, else to folders. A
+    batch that is replayed after a failure is then published again.
     """
 
     def run(batch: DataFrame, batch_id: int) -> None:
@@ -91,11 +93,11 @@ def write_batch(spec: SyncSpec, out: StreamOutputs, label: str | None = None):
             joined = batch.where(F.col("kind") == "joined").select(
                 "key", _joined_json(spec).alias("record"))
             write_messages(encode_messages(joined, spec.joined_sink), out.root, spec.joined_sink,
-                           batch_id=batch_id)
+                           kafka, batch_id)
             delays = batch.where(F.col("kind") == "delay")
             error, record = _delay_json(spec)
             write_messages(encode_messages(delays.select("key", record.alias("record")), spec.delay_sink),
-                           out.root, spec.delay_sink, batch_id=batch_id)
+                           out.root, spec.delay_sink, kafka, batch_id)
             batch.where(F.col("kind") == "status").select(
                 "key", "done", F.col("first_topic").alias("waiting_topic"), "alerts",
                 F.timestamp_millis("join_ts_ms").alias("join_ts"), F.timestamp_millis("last_ts_ms").alias("last_ts"),
@@ -117,14 +119,17 @@ def write_batch(spec: SyncSpec, out: StreamOutputs, label: str | None = None):
 
 
 def start_sync_stream(stream: DataFrame, spec: SyncSpec, out_root: str, checkpoint: str,
-                      available_now: bool = True, label: str | None = None
+                      available_now: bool = True, label: str | None = None,
+                      kafka: dict[str, str] | None = None
                       ) -> tuple[StreamingQuery, StreamOutputs]:
     """Start the streaming synchronization; outputs go under ``out_root``.
-    ``label`` tags this run's event and status rows (for instance its day)."""
+    ``label`` tags this run's event and status rows (for instance its day).
+    ``kafka`` (see ``kafka_write_options``) sends joined and delay records to
+    their topics instead."""
     root = out_root.rstrip("/")
     out = StreamOutputs(root, spec.joined_sink, spec.delay_sink, f"{root}/events", f"{root}/status")
     events = sync_events(keyed_stream(stream, spec), spec)
-    writer = events.writeStream.foreachBatch(write_batch(spec, out, label)).option(
+    writer = events.writeStream.foreachBatch(write_batch(spec, out, label, kafka)).option(
         "checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start(), out

@@ -19,6 +19,8 @@ this operator, so Spark does not filter them out.
 
 from __future__ import annotations
 
+from bisect import bisect_left
+
 from pyspark.sql import Row
 from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 from pyspark.sql.types import (BooleanType, IntegerType, LongType, StringType, StructField,
@@ -122,13 +124,12 @@ class SyncProcessor(StatefulProcessor):
         current = self._current()
         watermark = timerValues.getCurrentWatermarkInMs()
         out = []
+        # The key's timers, read once and kept in order.
+        timers = sorted(self.handle.listTimers()) if self.alerts_enabled else []
         for r in batch:
-            if self.alerts_enabled:
-                due = sorted(t for t in self.handle.listTimers()
-                             if t + self.disorder_ms < r["ts_ms"] or t <= watermark)
-                for t in due:
-                    out.append(self._fire(k, t, current))
-                    self.handle.deleteTimer(t)
+            while timers and (timers[0] + self.disorder_ms < r["ts_ms"] or timers[0] <= watermark):
+                out.append(self._fire(k, timers[0], current))
+                self.handle.deleteTimer(timers.pop(0))
             if current is not None:
                 current["last_ts_ms"] = max(current["last_ts_ms"] or r["ts_ms"], r["ts_ms"])
             if current is not None and current["done"]:
@@ -137,12 +138,17 @@ class SyncProcessor(StatefulProcessor):
                 kept = current or {"first_topic": r["topic"], "alerts": 0, "join_ts_ms": None,
                                    "last_ts_ms": r["ts_ms"]}
                 current = {**kept, "done": False, **{c: r[c] for c in INPUT_COLUMNS if c != "key"}}
-                if self.alerts_enabled:
-                    self.handle.registerTimer(r["ts_ms"] + self.window_ms)
+                deadline = r["ts_ms"] + self.window_ms
+                at = bisect_left(timers, deadline)
+                if self.alerts_enabled and timers[at:at + 1] != [deadline]:
+                    self.handle.registerTimer(deadline)
+                    timers.insert(at, deadline)
                 continue
             out.append(self._emit("joined", k, first=current, second=r))
-            if self.alerts_enabled:
-                self.handle.deleteTimer(current["ts_ms"] + self.window_ms)
+            deadline = current["ts_ms"] + self.window_ms
+            if deadline in timers:
+                self.handle.deleteTimer(deadline)
+                timers.remove(deadline)
             current = {**current, "done": True, "side": None, "topic": None, "partition": None,
                        "offset": None, "ts_ms": None, "body": None, "join_ts_ms": r["ts_ms"]}
         if current is not None:

@@ -2,7 +2,7 @@
 
 A backfill or a trial of the streaming job needs the dump delivered as a stream
 in time order. ``replay_slices`` writes the log into consecutive event-time
-slices, one folder per slice; a file-stream reader taking one slice per trigger
+slices, one folder per slice; a run of the stream after each release
 then sees micro-batches covering ascending, disjoint ranges of timestamp.
 ``release`` appends the next slices to the folder the stream reads, as a
 producer appending to a topic would.
@@ -46,14 +46,15 @@ def replay_slices(log: DataFrame, staging: str, origin_ms: int, slice_ms: int =
 
 
 def release(spark: SparkSession, staging: str, stream_dir: str, slices: list[int]) -> None:
-    """Append the given slices, in order, to the folder a stream reads; each
-    becomes one file set (one micro-batch with one file per trigger)."""
+    """Append the given slices to the folder a stream reads, each in as many
+    files as it was staged in. The next run of the stream takes them all as one
+    micro-batch, so slices that must stay apart are released run by run."""
     for n in slices:
         part = spark.read.schema(LOG_SCHEMA).parquet(f"{staging}/slice={n}")
-        part.coalesce(1).write.mode("overwrite").parquet(f"{stream_dir}/part={n:06d}")
+        part.write.mode("overwrite").parquet(f"{stream_dir}/part={n:06d}")
 
 
 def read_log_stream(spark: SparkSession, stream_dir: str) -> DataFrame:
-    """A file stream of Kafka-layout rows, one file per micro-batch."""
-    return (spark.readStream.schema(LOG_SCHEMA).option("maxFilesPerTrigger", 1)
+    """A file stream of Kafka-layout rows; all files that are new form one micro-batch."""
+    return (spark.readStream.schema(LOG_SCHEMA)
             .option("recursiveFileLookup", "true").parquet(stream_dir))
