@@ -60,7 +60,8 @@ class Caps:
             codes = rng.normal(size=(1 << bits, size))
             halves.append((codes / np.linalg.norm(codes, axis=1, keepdims=True)).astype(np.float32))
         spread = (1 / split + 1 / max(dimensions - split, 1)) ** 0.5
-        return cls(tuple(halves), spread * NormalDist().inv_cdf(1 - each / (1 << 2 * bits)))
+        # Scores end at 2, which counts where a half has few dimensions.
+        return cls(tuple(halves), min(1.5, spread * NormalDist().inv_cdf(1 - each / (1 << 2 * bits))))
 
     def filters(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Row and number of every filter that a vector exceeds the threshold with."""
