@@ -14,6 +14,8 @@ BODIES = [
     '{"a":{"v":[1]}}', '{"a":{"v":"1","v":"2"}}', '{"a":{"v":" Café​\U0001F600 "}}',
     '{"a":{"v":"a:b"}}', '{"a":{"v":-3}}', '{"a":{"v":1.5e7}}', '{"a":{"v":0.001}}', '{"a":["idx"]}',
     '{"a":{"0":"zero"}}', '{"a/b":{"v":"slash"}}', '"just text"', '[1,2]', 'null', '{"a":{"v":12.50}}',
+    '{"a":{"v":%s}}' % ("1" * 40), '{"a":{"v":1234567890123456789.0}}', '{"a":{"v":-0.0}}', '{"a":{"v":0.0}}',
+    '{"a":{"v":12345678901234567890}}', '{"a":{"v":1e400}}', '{"a":{"v":1,"v":-0.0}}',
 ]
 # Made-up broken messages, as a topic log may hold them.
 BROKEN = [b'{"a":1', b'{"a":1} x', b'{"a":1}{"b":2}', b'{"a":1},{"b":2}', b'', b'   ', b"{'a':1}",
@@ -24,7 +26,7 @@ BROKEN = [b'{"a":1', b'{"a":1} x', b'{"a":1}{"b":2}', b'{"a":1},{"b":2}', b'', b
 def test_kind_and_text_match_model(spark, path):
     df = spark.createDataFrame([(b.encode(),) for b in BODIES], "value binary")
     dec = decode_columns(F.col("value"))
-    kind, text = path_kind_text(dec["variant"], path)
+    kind, text = path_kind_text(dec["variant"], path, dec["body"])
     got = [(r.kind, r.text) for r in df.select(kind.alias("kind"), text.alias("text")).collect()]
     want = [model.kind_text(model.parse(b.encode())[1], path) for b in BODIES]
     assert got == want
@@ -33,14 +35,14 @@ def test_kind_and_text_match_model(spark, path):
 def test_duplicate_fields_last_wins(spark):
     df = spark.createDataFrame([(b'{"g":"a","g":"b","v":1}',)], "value binary")
     dec = decode_columns(F.col("value"))
-    assert df.select(key_text(dec["variant"], ["g", "v", "missing"])).first()[0] == "b:1:"
+    assert df.select(key_text(dec["variant"], ["g", "v", "missing"], dec["body"])).first()[0] == "b:1:"
 
 
 def test_byte_order_mark_is_ignored(spark):
     df = spark.createDataFrame([("﻿" + '{"g":"x"}').encode()], "binary").toDF("value")
     dec = decode_columns(F.col("value"))
     row = df.select(dec["ok"].alias("ok"), dec["body"].alias("body"),
-                    key_text(dec["variant"], ["g"]).alias("key")).first()
+                    key_text(dec["variant"], ["g"], dec["body"]).alias("key")).first()
     assert row.ok and json.loads(row.body) == {"g": "x"} and row.key == "x"
 
 
@@ -56,7 +58,7 @@ def test_broken_values_are_unreadable(spark):
 def test_missing_paths_keep_their_separators(spark):
     df = spark.createDataFrame([(b"{}",), (None,)], "value binary")
     dec = decode_columns(F.col("value"))
-    assert [r[0] for r in df.select(key_text(dec["variant"], ["a", "b", "c"])).collect()] == ["::", "::"]
+    assert [r[0] for r in df.select(key_text(dec["variant"], ["a", "b", "c"], dec["body"])).collect()] == ["::", "::"]
 
 
 def test_only_one_whole_value_is_readable(spark):

@@ -112,3 +112,17 @@ def test_outputs_go_to_kafka_when_asked(spark, monkeypatch):
     assert {t for t, _, _ in written} == {SPEC.joined_sink, SPEC.delay_sink}
     assert all(k == options for _, k, _ in written)
     assert sum(n for t, _, n in written if t == SPEC.joined_sink) == 1
+
+
+def test_copies_of_a_later_batch_are_no_new_records(spark):
+    """A repeat of the first waiting record does not replace the second one."""
+    rows = [(LEFT, 0, 1, BASE_MS, {"k": "a"}), (LEFT, 0, 2, BASE_MS + MIN, {"k": "a"}),
+            (LEFT, 0, 1, BASE_MS, {"k": "a"}), (RIGHT, 0, 3, BASE_MS + 2 * MIN, {"k": "a"})]
+    work = session.scratch_dir(spark, "copies")
+    for part in (rows[:2], rows[2:3], rows[3:]):
+        log_df(spark, part).coalesce(1).write.mode("append").parquet(f"{work}/input")
+        query, out = start_sync_stream(read_log_stream(spark, f"{work}/input"), SPEC, f"{work}/out", f"{work}/checkpoint")
+        query.awaitTermination()
+        assert query.exception() is None
+    joined = read_events(spark, out).where("kind = 'joined'").collect()
+    assert [(r.first_offset, r.second_offset) for r in joined] == [(2, 3)]

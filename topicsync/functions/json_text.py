@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructType
 
 # A byte-order mark may lead a message; it is not part of the JSON text.
 BOM = "﻿"
@@ -135,18 +136,49 @@ def text_of(node: Column, kind: Column) -> Column:
     )
 
 
-def path_kind_text(variant: Column, path: str) -> tuple[Column, Column]:
-    """``(kind, text)`` of the value at ``path`` of a parsed body."""
+def doubtful_number(node: Column) -> Column:
+    """Whether a variant number no longer tells how it was written: a double may
+    have been a long integer, a long decimal without a fraction either kind, and
+    a decimal zero has lost its sign."""
+    sch = F.schema_of_variant(node)
+    digits = F.regexp_extract(sch, r"^DECIMAL\((\d+),0\)$", 1)
+    zero = F.try_variant_get(node, "$", "double") == 0
+    return (sch == "DOUBLE") | ((digits != "") & ((digits.cast("int") > 18) | zero))
+
+
+def number_text(body: Column, path: str) -> Column:
+    """The number at ``path`` of a body, read from its text: integers digit by
+    digit, decimals as the shortest double text. Only paths of field names are
+    followed; others give NULL."""
+    fields = split_path(path)
+    schema = StringType()
+    for name in reversed(fields):
+        schema = StructType().add(name, schema)
+    found = F.from_json(body, schema, PARSER_OPTIONS)
+    for name in fields:
+        found = found.getField(name)
+    # Doubles are sometimes printed with a digit more than the 17 that always suffice.
+    short = F.translate(F.format_string("%.16E", found.cast("double")), "+", "")
+    short = F.regexp_replace(short, r"E(-?)0+(?=\d)", "E$1")
+    found = F.when(found.rlike(r"^-?\d\.\d{17,}E"), short).otherwise(found)
+    return F.translate(found, '"', "")  # numbers beyond all doubles come as "Infinity"
+
+
+def path_kind_text(variant: Column, path: str, body: Column) -> tuple[Column, Column]:
+    """``(kind, text)`` of the value at ``path`` of a parsed body; ``body`` is its
+    text, which is read again only for the rare numbers that need it."""
     node = value_at(variant, path)
     kind = kind_of(node)
-    return kind, F.coalesce(text_of(node, kind), F.lit(""))
+    written = F.when(doubtful_number(node), number_text(body, path))
+    exact = F.when(written.isNull(), kind).when(written.rlike(r"^-?\d+$"), F.lit("integer")).otherwise(F.lit("decimal"))
+    return exact, F.coalesce(written, text_of(node, kind), F.lit(""))
 
 
-def path_values(variant: Column, paths: tuple[str, ...] | list[str]) -> Column:
+def path_values(variant: Column, paths: tuple[str, ...] | list[str], body: Column) -> Column:
     """``array<struct<kind, text>>``: the value at each path, in list order."""
     items = []
     for p in paths:
-        kind, text = path_kind_text(variant, p)
+        kind, text = path_kind_text(variant, p, body)
         items.append(F.struct(kind.alias("kind"), text.alias("text")))
     return F.array(*items)
 
@@ -156,11 +188,11 @@ def join_texts(values: Column) -> Column:
     return F.array_join(F.transform(values, lambda v: v["text"]), ":")
 
 
-def key_text(variant: Column, paths: tuple[str, ...] | list[str]) -> Column:
+def key_text(variant: Column, paths: tuple[str, ...] | list[str], body: Column) -> Column:
     """Join key of a body: the texts at ``paths`` joined by ``:``, never NULL.
 
     Colons inside values are not escaped, so ``("a:b", "c")`` and
     ``("a", "b:c")`` give the same key, and a body without any of three paths
     gives ``::``.
     """
-    return join_texts(path_values(variant, paths))
+    return join_texts(path_values(variant, paths, body))

@@ -38,8 +38,8 @@ def decoded_and_keyed(log: DataFrame, spec: SyncSpec) -> DataFrame:
     A record of a third topic fails the job."""
     dec = decode(log)
     side = topic_guard(F.col("topic"), spec)
-    key = F.when(side == 0, key_text(F.col("variant"), spec.left_paths)).otherwise(
-        key_text(F.col("variant"), spec.right_paths))
+    key = F.when(side == 0, key_text(F.col("variant"), spec.left_paths, F.col("body"))).otherwise(
+        key_text(F.col("variant"), spec.right_paths, F.col("body")))
     return dec.select(
         F.lit(spec.config_id).cast("long").alias("config_id"), F.when(F.col("ok"), key).alias("key"),
         side.alias("side"), "topic", "partition", "offset", "ts", "value_len", "ok", "reason",
@@ -74,7 +74,7 @@ def keyed_records(log: DataFrame, specs, guard: bool = False) -> DataFrame:
         for side in (0, 1):
             name = f"_key_{s.config_id}_{side}"
             key_cols.append(F.when(F.col("ok") & (F.col("topic") == F.lit(s.topic(side))),
-                                   key_text(F.col("variant"), s.paths(side))).alias(name))
+                                   key_text(F.col("variant"), s.paths(side), F.col("body"))).alias(name))
             members.append(F.struct(F.lit(s.config_id).cast("long").alias("config_id"),
                                     F.col(name).alias("key"), F.lit(side).alias("side")))
     with_keys = dec.select("topic", "partition", "offset", "ts", "value_len", *key_cols)

@@ -43,8 +43,8 @@ def keyed_stream(stream: DataFrame, spec: SyncSpec, subscribe: bool = True) -> D
     dec = decode(src).where("ok")
     side = topic_guard(F.col("topic"), spec)
     return dec.select(
-        F.when(side == 0, key_text(F.col("variant"), spec.left_paths))
-         .otherwise(key_text(F.col("variant"), spec.right_paths)).alias("key"),
+        F.when(side == 0, key_text(F.col("variant"), spec.left_paths, F.col("body")))
+         .otherwise(key_text(F.col("variant"), spec.right_paths, F.col("body"))).alias("key"),
         side.alias("side"), "topic", "partition", "offset", "ts", "ts_ms", "body")
 
 

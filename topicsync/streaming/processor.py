@@ -1,7 +1,8 @@
 """The per-key state machine of the streaming synchronization.
 
 State per key is one value: ``done`` once the key has joined, otherwise the
-waiting record (side, position, timestamp and body). Event-time timers stand
+waiting record (side, position, timestamp and body). While a key waits, the log
+positions it has seen are kept too, so that a copy delivered later is no new record. Event-time timers stand
 for alerts: every waiting record at ``t`` arms a timer at ``t + window``; equal
 instants collapse. A timer fires once the watermark (largest timestamp seen
 minus the allowed disorder minus 1 ms) reaches it and reports the key with its
@@ -40,6 +41,12 @@ STATE_SCHEMA = StructType([
     StructField("last_ts_ms", LongType()),
 ])
 
+POSITION_SCHEMA = StructType([
+    StructField("topic", StringType()),
+    StructField("partition", IntegerType()),
+    StructField("offset", LongType()),
+])
+
 INPUT_COLUMNS = ["key", "side", "topic", "partition", "offset", "ts_ms", "body"]
 
 OUTPUT_SCHEMA = StructType([
@@ -79,6 +86,8 @@ class SyncProcessor(StatefulProcessor):
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.handle = handle
         self.state = handle.getValueState("key_state", STATE_SCHEMA)
+        # Positions of the key's waiting records, one entry each, until it joins.
+        self.positions = handle.getMapState("positions", POSITION_SCHEMA, "seen boolean")
 
     def _emit(self, kind, key, first=None, second=None, deadline=None, status=None) -> Row:
         f = first or {}
@@ -112,16 +121,20 @@ class SyncProcessor(StatefulProcessor):
 
     def handleInputRows(self, key, rows, timerValues):
         k = key[0]
+        current = self._current()
+        waited = current is not None and not current["done"]
+        latest = current["last_ts_ms"] if waited else None
         seen = set()
         batch = []
         for r in rows:
             d = r.asDict()
             pos = (d["topic"], d["partition"], d["offset"])
-            if pos not in seen:  # copies of a log position count once
-                seen.add(pos)
-                batch.append(d)
+            # Copies of a log position count once; a row later than all before it is none.
+            if pos in seen or (waited and d["ts_ms"] <= latest and self.positions.containsKey(pos)):
+                continue
+            seen.add(pos)
+            batch.append(d)
         batch.sort(key=_order)
-        current = self._current()
         watermark = timerValues.getCurrentWatermarkInMs()
         out = []
         # The key's timers, read once and kept in order.
@@ -154,6 +167,11 @@ class SyncProcessor(StatefulProcessor):
         if current is not None:
             self._save(current)
             out.append(self._status(k, current))
+            if not current["done"]:
+                for pos in seen:
+                    self.positions.updateValue(pos, (True,))
+            elif waited:
+                self.positions.clear()
         return iter(out)
 
     def _save(self, current) -> None:
