@@ -65,19 +65,13 @@ class Synchronization:
     """
 
     def __init__(self, records: DataFrame, specs, as_of: str | None = None,
-                 slice_ms: int = DEFAULT_SLICE_MS, armed: DataFrame | None = None,
+                 slice_ms: int = DEFAULT_SLICE_MS,
                  hot_key_records: int = DEFAULT_HOT_KEY_RECORDS):
         self.records = records
         self.hot_key_records = hot_key_records
         self.specs = as_list(specs)
         self.as_of = as_of
         self.slice_ms = slice_ms
-        # Resuming from a saved state: ``records`` may carry a boolean
-        # ``arms_timer`` column (false for the waiting record restored from the
-        # state, whose timers are restored separately) and ``armed`` lists the
-        # restored timers as ``config_id, key, t_ms``.
-        self.armed = armed
-        self.has_arm_flag = "arms_timer" in records.columns
 
     # Per-configuration constants --------------------------------------------------
     def window_ms(self) -> Column:
@@ -218,10 +212,9 @@ class Synchronization:
         """Waiting records with ``t_ms``, ``horizon_ms`` and ``as_of_ms``."""
         asof = F.broadcast(self.as_of_table)  # one row per configuration
         w = self.annotated.where(F.col("stage") == "waiting").join(asof, "config_id")
-        arms = F.col("arms_timer") if self.has_arm_flag else F.lit(True)
         return w.select(
             "config_id", "key", "side", "topic", "partition", "offset", "ts", "o", "completing",
-            arms.alias("arms_timer"), ms(F.col("ts")).alias("t_ms"),
+            ms(F.col("ts")).alias("t_ms"),
             ms(F.coalesce(F.col("completing")["ts"], F.col("as_of"))).alias("horizon_ms"),
             ms(F.col("as_of")).alias("as_of_ms"),
         )
@@ -233,11 +226,7 @@ class Synchronization:
         """Distinct waiting timestamps per key (timers: equal instants collapse),
         with ``reach_ms = t + window + disorder``."""
         cols = ["config_id", "key", "side", "t_ms", "horizon_ms", "as_of_ms", "completing"]
-        timers = self.waiting.where("arms_timer").select(*cols)
-        if self.armed is not None:
-            per_key = self.waiting.select(*[c for c in cols if c != "t_ms"]).distinct()
-            timers = timers.unionByName(self.armed.select(*SCOPE, "t_ms").join(per_key, SCOPE).select(*cols))
-        return timers.distinct().withColumn(
+        return self.waiting.select(*cols).distinct().withColumn(
             "reach_ms", F.col("t_ms") + self._window(window_ms) + self.disorder_ms())
 
     def alerts(self, honour_switch: bool = True, window_ms: int | None = None) -> DataFrame:
@@ -274,12 +263,6 @@ class Synchronization:
             F.concat(F.lit("Missing information from "), missing).alias("error"),
         )
 
-    def armed_after(self) -> DataFrame:
-        """Timers of still-waiting keys that have not fired by ``as_of``:
-        ``config_id, key, t_ms``; a resumed run restores them."""
-        return (self._timers().where(F.col("completing").isNull() & (F.col("reach_ms") >= F.col("horizon_ms")))
-                .where(self.alerts_enabled()).select(*SCOPE, "t_ms"))
-
     def orphans(self, honour_switch: bool = True) -> DataFrame:
         """Timers of joined keys that expire after the join and before ``as_of``:
         ``config_id, key, deadline``."""

@@ -34,6 +34,11 @@ def read_offset_commits(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, "offset_commits"))
 
 
+def read_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """When each message was received: one row per delivery."""
+    return spark.read.parquet(table_path(tables_dir, "deliveries"))
+
+
 def kafka_read_options(brokers: str | list[str], topics: tuple[str, ...] | list[str]) -> dict[str, str]:
     """Options for ``spark.readStream.format("kafka")`` reading the sides.
 
