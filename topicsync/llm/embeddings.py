@@ -3,15 +3,16 @@
 Pairs are found by spherical-cap filters. A filter is a direction put together
 from one random unit vector for each half of the dimensions, so that a few
 hundred vectors stand for tens of thousands of directions. Each embedding
-belongs to every filter whose direction it exceeds a threshold with; these are
-listed from the two sorted lists of half scores, without looking at the others.
+belongs to the ``FILTERS_EACH`` filters whose directions are nearest to it; these
+are listed from the best scores of both halves, without looking at the others.
 Embeddings that share a label and a filter are compared by cosine in double
 precision, so no pair below the limit is ever linked.
 
 The number of filters follows the number of embeddings, which keeps the members
-of a filter few; the threshold follows from the share of filters that each
-embedding should be in. A pair at the limit is missed only if all of its many
-common filters fail at once (see ``FILTERS_EACH``).
+of a filter few. The filters of an embedding are as many at every size, and a pair
+at the limit has about half of them in common; it is missed only if it has none.
+A random rotation beforehand gives both halves their share of every embedding,
+whichever dimensions its values are in.
 
 Equal embeddings of a label are one node from the start. The members of a large
 filter are dealt into groups, and each two groups meet in a task of their own,
@@ -27,7 +28,6 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from statistics import NormalDist
 
 import numpy as np
 import pyarrow as pa
@@ -38,55 +38,53 @@ from topicsync.llm.components import connected_components
 from topicsync.session import checkpoint_root, prepare
 
 MIN_COSINE = 0.98
-#: Filters that an embedding is in, about (a few less, as scores are not quite normal).
+#: Filters that an embedding is in.
 FILTERS_EACH = 80
+#: Embeddings with fewer dimensions are placed in a space of this many.
+LEAST_DIMENSIONS = 16
 #: Embeddings of one filter that meet at once.
 GROUP = 1024
 
 
+def _best(scores: np.ndarray, number: int) -> tuple[np.ndarray, np.ndarray]:
+    """The places of the highest scores of each row, highest first, and these scores."""
+    number = min(number, scores.shape[1])
+    places = np.argpartition(-scores, number - 1, axis=1)[:, :number]
+    found = np.take_along_axis(scores, places, axis=1)
+    order = np.argsort(-found, axis=1, kind="stable")
+    return np.take_along_axis(places, order, axis=1), np.take_along_axis(found, order, axis=1)
+
+
 @dataclass
 class Caps:
+    rotation: np.ndarray
     halves: tuple[np.ndarray, np.ndarray]  # unit vectors, one to a row
-    threshold: float
+    each: int
 
     @classmethod
     def build(cls, dimensions: int, rows: int, each: int = FILTERS_EACH, seed: int = 3) -> Caps:
         """Codes for about twice as many filters as rows, and at least 4096."""
         bits = max(6, min(15, (int(2 * max(rows, 1)).bit_length() + 1) // 2))
         rng = np.random.default_rng([seed, dimensions])
-        split = (dimensions + 1) // 2
+        half = (max(dimensions, LEAST_DIMENSIONS) + 1) // 2
+        rotation = np.linalg.qr(rng.normal(size=(2 * half, dimensions)))[0].T
         halves = []
-        for size in (split, max(dimensions - split, 1)):
-            codes = rng.normal(size=(1 << bits, size))
+        for _ in range(2):
+            codes = rng.normal(size=(1 << bits, half))
             halves.append((codes / np.linalg.norm(codes, axis=1, keepdims=True)).astype(np.float32))
-        spread = (1 / split + 1 / max(dimensions - split, 1)) ** 0.5
-        # Scores end at 2, which counts where a half has few dimensions.
-        return cls(tuple(halves), min(1.5, spread * NormalDist().inv_cdf(1 - each / (1 << 2 * bits))))
+        return cls(rotation, tuple(halves), each)
 
     def filters(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Row and number of every filter that a vector exceeds the threshold with."""
-        split = self.halves[0].shape[1]
-        scores, codes = [], []
-        for part, half in zip((vectors[:, :split], vectors[:, split:]), self.halves):
-            part = part if part.shape[1] else np.zeros((len(vectors), 1))
-            length = np.linalg.norm(part, axis=1, keepdims=True)
-            found = (part / np.where(length > 0, length, 1)).astype(np.float32) @ half.T
-            order = np.argsort(-found, axis=1, kind="stable")
-            codes.append(order)
-            scores.append(np.take_along_axis(found, order, axis=1))
-        rows, numbers = [], []
-        size = len(self.halves[1])
-        for i in range(len(self.halves[0])):
-            left = np.arange(len(vectors))
-            for j in range(size):
-                left = left[scores[0][left, i] + scores[1][left, j] >= self.threshold]
-                if not len(left):
-                    break
-                rows.append(left)
-                numbers.append(codes[0][left, i] * size + codes[1][left, j])
-            if not j and not len(left):
-                break
-        return (np.concatenate(rows), np.concatenate(numbers)) if rows else (np.zeros(0, np.int64),) * 2
+        """Row and number of the filters nearest to each vector, ``each`` for every one."""
+        unit = vectors / np.abs(vectors).max(axis=1, keepdims=True)
+        unit = (unit / np.linalg.norm(unit, axis=1, keepdims=True) @ self.rotation).astype(np.float32)
+        (left, left_scores), (right, right_scores) = (
+            _best(part @ half.T, self.each) for part, half in zip(np.split(unit, 2, axis=1), self.halves))
+        # A sum of the i-th and j-th best scores has i * j - 1 others that are no lower.
+        i, j = np.array([(i, j) for i in range(left.shape[1]) for j in range(min(right.shape[1], self.each // (i + 1)))]).T
+        chosen, _ = _best(left_scores[:, i] + right_scores[:, j], self.each)
+        numbers = left[:, i].astype(np.int64) * len(self.halves[1]) + right[:, j]
+        return np.repeat(np.arange(len(vectors)), chosen.shape[1]), np.take_along_axis(numbers, chosen, axis=1).ravel()
 
 
 def _matrix(column: pa.Array) -> np.ndarray:
@@ -99,8 +97,8 @@ def _members(distinct: DataFrame, caps: Caps) -> DataFrame:
 
     def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at in range(0, len(batch), 1024):
-                part = batch.slice(at, 1024)
+            for at in range(0, len(batch), 256):
+                part = batch.slice(at, 256)
                 rows, numbers = shared.value.filters(_matrix(part.column(1)))
                 yield pa.RecordBatch.from_arrays([part.column(0).take(pa.array(rows)), pa.array(numbers)], names=["id", "filter"])
 
