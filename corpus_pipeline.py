@@ -1,7 +1,8 @@
 """From raw documents to sampled token ids of a clean, mixed corpus.
 
 Each stage takes the documents that the one before it kept, as a table with the
-columns of ``documents``; the last returns token ids. Between stages the table
+columns of ``documents``; mixing adds their ``position``, and the last stage
+returns token ids in that order. Between stages the table
 is written to the folder that the cluster shares for checkpoints and read again,
 so a lost executor never costs more than the stage at work.
 """
@@ -38,13 +39,14 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Put the documents in an order in which small sources have more than their share, file after file."""
-    return mixing.in_mixed_order(docs)
+    return mixing.in_mixed_order(docs, position_col="position")
 
 
 def encode_samples(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of sampled segmentations of each document."""
+    """Token ids of sampled segmentations of each document, in mixed order and with its ``position``."""
     model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    return segmentation.sample_segmentations(docs, model).withColumnRenamed("id", "doc_id")
+    ordered = docs.repartitionByRange("position").sortWithinPartitions("position")
+    return segmentation.sample_segmentations(ordered, model, keep=["position"]).withColumnRenamed("id", "doc_id")
 
 
 STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [

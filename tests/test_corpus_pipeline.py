@@ -1,0 +1,23 @@
+"""The stages of the corpus pipeline on small tables. All texts are made up for the tests."""
+
+import os
+
+import pytest
+
+import corpus_pipeline
+from topicsync import session
+
+
+@pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="TOKENIZER_DIR names no folder of tokenizers")
+def test_token_rows_keep_the_mixed_order(spark):
+    docs = spark.createDataFrame([(n, f"text number {n} " * (n % 7 * 40 + 1), f"s{n % 3}") for n in range(900)],
+                                 "doc_id long, text string, source string")
+    folder = session.scratch_dir(spark, "mixed")
+    mixed = corpus_pipeline.mix_sources(spark, docs, "")
+    wanted = [r.doc_id for r in mixed.select("doc_id").collect()]
+    mixed.write.parquet(f"{folder}/mixed")
+    corpus_pipeline.encode_samples(spark, spark.read.parquet(f"{folder}/mixed"), "").write.parquet(f"{folder}/tokens")
+    files = sorted(name for name in os.listdir(f"{folder}/tokens") if name.endswith(".parquet"))
+    rows = [r for name in files for r in spark.read.parquet(f"{folder}/tokens/{name}").select("doc_id", "position", "sample").collect()]
+    assert list(dict.fromkeys(r.doc_id for r in rows)) == wanted
+    assert [(r.position, r.sample) for r in rows] == sorted((r.position, r.sample) for r in rows)

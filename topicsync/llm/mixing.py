@@ -117,12 +117,18 @@ def mix(docs: DataFrame, weights: Mapping[str | None, float] | None = None, *, i
 
 
 def in_mixed_order(docs: DataFrame, weights: Mapping[str | None, float] | None = None, *, id_col: str = "doc_id",
-                   source_col: str = "source", partitions: int | None = None) -> DataFrame:
-    """The rows with their own columns, in mixed order: partition after partition, and so file after file."""
+                   source_col: str = "source", partitions: int | None = None, position_col: str | None = None) -> DataFrame:
+    """The rows with their own columns, in mixed order: partition after partition, and so file after file.
+
+    Readers may join or split files in any order; ``position_col`` names a column
+    for each row's position, by which the order can be had again.
+    """
     mixed, n_slots = mix(docs, weights, id_col=id_col, source_col=source_col)
     partitions = partitions or int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     part = F.expr(f"cast(slot * {partitions} div {max(n_slots, 1)} as int)")
-    return (mixed.repartitionById(partitions, part).sortWithinPartitions("slot", "place").select("row.*"))
+    # A slot has one block, so no two rows have the same position.
+    position = [] if position_col is None else [(F.col("slot") * BLOCK_ROWS + F.col("place")).alias(position_col)]
+    return mixed.repartitionById(partitions, part).sortWithinPartitions("slot", "place").select("row.*", *position)
 
 
 def document_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
