@@ -31,10 +31,19 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
-    found = fingerprints.near_duplicates(docs)
-    copies = found.where("id <> component").select(F.col("id").alias("doc_id"))
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """Keep exactly one row of each group of near duplicates: one with the smallest id.
+
+    An id can have several rows, with equal or different texts, so rows are told
+    apart by id and text. Of rows that share both, the smallest one is kept.
+    """
+    keyed = docs.withColumn("__key", F.struct("doc_id", F.xxhash64("text").alias("text_hash")))
+    found = fingerprints.near_duplicates(keyed, id_col="__key")
+    marked = (found.groupBy(F.col("id").alias("__key"), "component").count()
+              .where("__key <> component or count > 1").checkpoint())
+    single = keyed.join(marked, "__key", "left_anti").select(docs.columns)
+    repeated = (keyed.join(marked.where("__key = component"), "__key", "left_semi")
+                .groupBy("__key").agg(F.min(F.struct(*docs.columns)).alias("row")).select("row.*"))
+    return single.union(repeated)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

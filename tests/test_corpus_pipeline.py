@@ -21,3 +21,15 @@ def test_token_rows_keep_the_mixed_order(spark):
     rows = [r for name in files for r in spark.read.parquet(f"{folder}/tokens/{name}").select("doc_id", "position", "sample").collect()]
     assert list(dict.fromkeys(r.doc_id for r in rows)) == wanted
     assert [(r.position, r.sample) for r in rows] == sorted((r.position, r.sample) for r in rows)
+
+
+def test_one_row_of_each_near_duplicate_group_stays(spark):
+    texts = [" ".join(f"{start}{k * k % 97}" for k in range(60)) for start in "abcd"]
+    rows = [(1, texts[0], "x"), (1, texts[0], "x"), (1, texts[0], "w"), (2, texts[1], "x"),
+            (3, texts[1], "x"), (3, texts[2], "x"), (4, texts[2], "x"), (4, texts[3], "x"),
+            (None, texts[3], "x"), (5, None, "x"), (5, None, "x")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted(
+        [(1, texts[0], "w"), (2, texts[1], "x"), (3, texts[2], "x"), (None, texts[3], "x"), (5, None, "x")], key=str)
