@@ -10,7 +10,9 @@ shingles in common does so with probability 1 - 0.4^4 = 0.97 or more. A template
 shorter than a window is retrieved by its single shingles.
 
 What was retrieved is verified: the share of the template's shingles that stand
-near the window must reach ``min_containment``.
+near the window must reach ``min_containment``. Licenses often differ in a few
+words only. So for every similar notice of another license, half of the shingles
+that the template has and the other notice lacks must be there too.
 
 Results for odd input: NULL, empty and very short texts have no notices.
 Repeated rows are each reported. A notice that a text repeats is reported once,
@@ -32,26 +34,73 @@ STRIDE = 2
 BANDS = 4
 MIN_CONTAINMENT = 0.8
 
-#: Usual notices of each license; a license can have several, one to a line.
+_GNU_HEADER = ("it under the terms of the GNU {} as published by the Free Software Foundation, either version {} of the License, "
+               "or (at your option) any later version")
+_MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation \
+files (the "Software"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, \
+merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished \
+to do so, subject to the following conditions: The above copyright notice and this permission notice shall be included in all copies \
+or substantial portions of the Software. THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, \
+INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT \
+SHALL THE AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT \
+OR OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE."""
+_BSD_START = "Redistribution and use in source and binary forms, with or without modification, are permitted provided that"
+_BSD_CLAUSES = _BSD_START + """ the following conditions are met: \
+1. Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer. \
+2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer \
+in the documentation and/or other materials provided with the distribution. """
+_BSD_THIRD_CLAUSE = """3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote \
+products derived from this software without specific prior written permission. """
+_BSD_DISCLAIMER = """THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR IMPLIED WARRANTIES, \
+INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE DISCLAIMED. \
+IN NO EVENT SHALL THE COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL, SPECIAL, EXEMPLARY, OR \
+CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR SERVICES; LOSS OF USE, DATA, OR PROFITS; \
+OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING \
+NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE."""
+
+#: Usual notices of each license, one to a line: short statements, file headers, short licenses
+#: as a whole and the titles of long ones. The start that BSD licenses share names none of them.
 NOTICES = {
     "MIT": """Released under the MIT License.
 Licensed under the MIT License.
-Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files""",
+Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files
+""" + _MIT,
     "Apache-2.0": """Licensed under the Apache License, Version 2.0.
-Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the License.""",
-    "GPL-2.0": "This work is licensed under the GNU General Public License, version 2.",
-    "GPL-3.0": """This work is licensed under the GNU General Public License, version 3.
-it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License""",
-    "LGPL-3.0": "This work is licensed under the GNU Lesser General Public License, version 3.",
-    "AGPL-3.0": "This work is licensed under the GNU Affero General Public License, version 3.",
-    "BSD-3-Clause": "Redistribution and use in source and binary forms, with or without modification, are permitted provided that",
-    "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
+Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the License.
+Apache License Version 2.0, January 2004""",
+    "GPL-2.0": f"""This work is licensed under the GNU General Public License, version 2.
+{_GNU_HEADER.format("General Public License", "2")}
+it under the terms of the GNU General Public License version 2 as published by the Free Software Foundation
+GNU GENERAL PUBLIC LICENSE Version 2, June 1991""",
+    "GPL-3.0": f"""This work is licensed under the GNU General Public License, version 3.
+{_GNU_HEADER.format("General Public License", "3")}
+it under the terms of the GNU General Public License version 3 as published by the Free Software Foundation
+GNU GENERAL PUBLIC LICENSE Version 3, 29 June 2007""",
+    "LGPL-2.0": f"""{_GNU_HEADER.format("Library General Public License", "2")}
+GNU LIBRARY GENERAL PUBLIC LICENSE Version 2, June 1991""",
+    "LGPL-2.1": f"""This work is licensed under the GNU Lesser General Public License, version 2.1.
+{_GNU_HEADER.format("Lesser General Public License", "2.1")}
+GNU LESSER GENERAL PUBLIC LICENSE Version 2.1, February 1999""",
+    "LGPL-3.0": f"""This work is licensed under the GNU Lesser General Public License, version 3.
+{_GNU_HEADER.format("Lesser General Public License", "3")}
+GNU LESSER GENERAL PUBLIC LICENSE Version 3, 29 June 2007""",
+    "AGPL-3.0": f"""This work is licensed under the GNU Affero General Public License, version 3.
+{_GNU_HEADER.format("Affero General Public License", "3")}
+GNU AFFERO GENERAL PUBLIC LICENSE Version 3, 19 November 2007""",
+    "BSD": _BSD_START,
+    "BSD-2-Clause": _BSD_CLAUSES + _BSD_DISCLAIMER,
+    "BSD-3-Clause": _BSD_CLAUSES + _BSD_THIRD_CLAUSE + _BSD_DISCLAIMER,
+    "MPL-2.0": """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.
+Mozilla Public License Version 2.0""",
     "CC-BY-4.0": """Licensed under CC BY 4.0.
-This work is licensed under a Creative Commons Attribution 4.0 International License.""",
+This work is licensed under a Creative Commons Attribution 4.0 International License.
+Creative Commons Attribution 4.0 International Public License""",
     "CC-BY-SA-4.0": """Licensed under CC BY-SA 4.0.
-This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.""",
+This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.
+Creative Commons Attribution-ShareAlike 4.0 International Public License""",
     "CC-BY-NC-4.0": """Licensed under CC BY-NC 4.0.
-This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.""",
+This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.
+Creative Commons Attribution-NonCommercial 4.0 International Public License""",
 }
 
 
@@ -75,10 +124,18 @@ def _value(held: Column, at: Column, band: int) -> Column:
 
 
 def templates(spark: SparkSession, notices: Mapping[str, str] = NOTICES) -> DataFrame:
-    """``license``, ``template`` and its ``parts``, the hashes of its shingles."""
+    """``license``, ``template``, its ``parts`` (the hashes of its shingles) and ``telling``.
+
+    ``telling`` has the parts that set the template apart from each similar one of another license.
+    """
     rows = [(name, line) for name, lines in notices.items() for line in lines.splitlines() if line.strip()]
     lines = spark.createDataFrame(rows, "license string, template string")
-    return with_shingles(lines, "template", "parts").where("parts is not null")
+    made = with_shingles(lines, "template", "parts").where("parts is not null")
+    other = made.select(F.col("license").alias("other"), F.col("parts").alias("others"))
+    lacking = F.array_except("parts", "others")
+    similar = (F.col("license") != F.col("other")) & (2 * F.size(lacking) <= F.size("parts")) & (F.size(lacking) > 0)
+    return (made.crossJoin(F.broadcast(other)).groupBy("license", "template", "parts")
+            .agg(F.collect_set(F.when(similar, lacking)).alias("telling")))
 
 
 def _sketches(notices: DataFrame) -> DataFrame:
@@ -88,8 +145,8 @@ def _sketches(notices: DataFrame) -> DataFrame:
     values = F.when(~long, F.array(F.struct(F.lit(-1).alias("band"), F.col("part").alias("value")))).when(
         F.col("at") <= F.size("parts") - WINDOW,
         F.array(*(F.struct(F.lit(b).alias("band"), _value(F.col("parts"), F.col("at"), b).alias("value")) for b in range(BANDS))))
-    return places.select("license", "template", "parts", F.explode(values).alias("sketch")).select(
-        "license", "template", "parts", "sketch.band", "sketch.value").distinct()
+    return places.select("license", "template", "parts", "telling", F.explode(values).alias("sketch")).select(
+        "license", "template", "parts", "telling", "sketch.band", "sketch.value").distinct()
 
 
 def find_notices(docs: DataFrame, notices: DataFrame | None = None, *, id_col: str = "doc_id", text_col: str = "text",
@@ -122,11 +179,12 @@ def find_notices(docs: DataFrame, notices: DataFrame | None = None, *, id_col: s
     start = F.greatest(at - F.size("parts") + 1, F.lit(0))
     near = F.slice(held, start + 1, 2 * F.size("parts") + WINDOW)
     common = F.array_intersect("parts", near)
-    checked = retrieved.select(
-        "row", "id", "license", "template", (F.size(common) / F.size(F.array_distinct("parts"))).alias("containment"),
+    told = F.forall("telling", lambda own: 2 * F.size(F.array_intersect(own, near)) >= F.size(own))
+    checked = retrieved.where(told).select(
+        "row", "id", "license", "template", F.size(common).alias("common"), (F.size(common) / F.size(F.array_distinct("parts"))).alias("containment"),
         (start + F.array_position(near, F.get(F.array_intersect(near, "parts"), F.lit(0))) - 1).alias("first_word"))
-    # Notices that begin at the same word are variants of each other: the fullest one counts.
-    variant = F.max(F.struct("containment", F.length("template").alias("length"), "license", "template")).alias("own")
+    # Notices that begin at the same word are variants of each other: the one with most of the text counts.
+    variant = F.max(F.struct("common", "containment", F.length("template").alias("length"), "license", "template")).alias("own")
     best = F.max(F.struct("own.containment", (-F.col("first_word")).alias("back"), "own.template")).alias("best")
     return (checked.where(F.col("containment") >= min_containment).groupBy("row", "id", "first_word").agg(variant)
             .groupBy("row", "id", "own.license").agg(best)
