@@ -1,13 +1,13 @@
 """Document quality from pooled random-indexing word vectors and a small network.
 
-Every token type has a sparse random index vector. A type's word vector is the
-sum of the index vectors of its neighbours, two to each side, over all
-documents; the sums are made where the documents are and only one small matrix
-comes back. The vocabulary is the most frequent words of the training sample;
-any other token stands for its shape (capitals, digits, symbols and so on), and
-an immediate repetition of a word is a type of its own.
-
-A document is the average vector of its tokens. A network of two layers, trained
+Every word has a sparse random index vector, chosen by its hash. Its word vector is
+the sum of the index vectors of its neighbours, two to each side, over all documents;
+the sums are made where the documents are and added up by word. So a word that no
+labelled document has still lies near the words that are used like it. Words share
+``BUCKETS`` vectors, which bounds the model whatever the number of words.
+
+A document is the average vector of its tokens, with the shares of their shapes
+(capitals, digits, symbols and so on) and of immediate repetitions. A network of two layers, trained
 in numpy on a bounded sample of labelled documents, turns it into a score, whose
 temperature is set on a part of the sample that the network did not see.
 
@@ -29,13 +29,16 @@ from pyspark.sql import functions as F
 from topicsync.llm import characters
 from topicsync.llm.training import annotate, labelled_sample, select_rows
 
-#: Types of tokens that are not in the vocabulary, and of repetitions.
+#: Shapes of tokens; a repetition counts as that alone.
 SHAPES = ("lower", "capitalised", "capitals", "digits", "symbol", "symbols", "repetition")
-VOCABULARY = 1024 - len(SHAPES)
+#: Word vectors; a power of two.
+BUCKETS = 1 << 16
 DIMENSIONS = 64
 #: Entries of an index vector that are not zero, half of them negative.
 NON_ZERO = 8
 REACH = 2
+#: Characters at once: the vectors of their words fit a processor's cache.
+BLOCK_CHARS = 1 << 17
 HIDDEN = 32
 STEPS = 400
 LEARNING_RATE = 0.01
@@ -83,136 +86,116 @@ def tokens(block: characters.Block) -> tuple[np.ndarray, np.ndarray, np.ndarray]
     return starts, hashes, shape
 
 
-@dataclass
-class Vocabulary:
-    hashes: np.ndarray  # sorted
-
-    def types(self, block: characters.Block) -> tuple[np.ndarray, np.ndarray]:
-        """Start and type of each token; shapes come after the words."""
-        starts, hashes, shape = tokens(block)
-        at = np.minimum(np.searchsorted(self.hashes, hashes), max(len(self.hashes) - 1, 0))
-        known = self.hashes[at] == hashes if len(self.hashes) else np.zeros(len(hashes), bool)
-        types = np.where(known, at, len(self.hashes) + shape)
-        again = np.flatnonzero(hashes[1:] == hashes[:-1]) + 1
-        types[again] = len(self.hashes) + SHAPES.index("repetition")
-        return starts, types
-
-    def __len__(self) -> int:
-        return len(self.hashes) + len(SHAPES)
-
-
-def vocabulary(texts: Sequence[str], size: int = VOCABULARY) -> Vocabulary:
-    """The words that most of the texts have."""
-    found = []
-    for rows, held in characters.blocks(texts):
-        block = characters.Block(held)
-        starts, hashes, _ = tokens(block)
-        text = np.searchsorted(block.starts, starts, side="right")
-        order = np.lexsort((text, hashes))
-        fresh = np.append(True, (np.diff(hashes[order]) != 0) | (np.diff(text[order]) != 0))[:len(order)]
-        found.append(np.stack(np.unique(hashes[order][fresh], return_counts=True)))
-    if not found:
-        return Vocabulary(np.zeros(0, np.uint64))
-    hashes, which = np.unique(np.concatenate([f[0] for f in found]), return_inverse=True)
-    counts = np.bincount(which, np.concatenate([f[1] for f in found]))
-    return Vocabulary(np.sort(hashes[np.lexsort((hashes, -counts))[:size]]))
-
-
-def index_vectors(words: Vocabulary, seed: int = 11) -> np.ndarray:
-    """A sparse vector of ones and minus ones for each type."""
+def words(block: characters.Block) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start, bucket and shape of each token."""
+    starts, hashes, shapes = tokens(block)
+    shapes[np.flatnonzero(hashes[1:] == hashes[:-1]) + 1] = SHAPES.index("repetition")
+    return starts, (hashes >> np.uint64(65 - BUCKETS.bit_length())).astype(np.int64), shapes
+
+
+def index_vectors(seed: int = 11) -> np.ndarray:
+    """A sparse vector of ones and minus ones for each bucket."""
     rng = np.random.default_rng(seed)
-    places = rng.permuted(np.tile(np.arange(DIMENSIONS), (len(words), 1)), axis=1)[:, :NON_ZERO]
-    vectors = np.zeros((len(words), DIMENSIONS), np.int64)
+    places = np.argsort(rng.random((BUCKETS, DIMENSIONS), np.float32), axis=1)[:, :NON_ZERO]
+    vectors = np.zeros((BUCKETS, DIMENSIONS), np.int8)
     np.put_along_axis(vectors, places, np.resize([1, -1], NON_ZERO)[None], axis=1)
     return vectors
 
 
-def neighbours(words: Vocabulary, texts: Sequence[str | None]) -> np.ndarray:
-    """How often each type stands within reach of each other one."""
-    n = len(words)
-    counts = np.zeros(n * n, np.int64)
-    for _, held in characters.blocks(texts):
+def add_neighbours(total: np.ndarray, index: np.ndarray, texts: Sequence[str | None]) -> None:
+    """Add the index vectors of all words within reach to the row of each word."""
+    for _, held in characters.blocks(texts, BLOCK_CHARS):
         block = characters.Block(held)
-        starts, types = words.types(block)
+        starts, buckets, _ = words(block)
+        if not len(starts):
+            continue
         text = np.searchsorted(block.starts, starts, side="right")
+        own = index[buckets]
+        near = np.zeros_like(own)  # a few neighbours add up to small numbers
         for k in range(1, REACH + 1):
-            same = text[k:] == text[:-k]
-            counts += np.bincount((types[:-k] * n + types[k:])[same], minlength=n * n)
-    counts = counts.reshape(n, n)
-    return counts + counts.T
+            near[:-k] += own[k:]
+            near[k:] += own[:-k]
+            apart = np.flatnonzero(text[k:] != text[:-k])
+            near[apart] -= own[apart + k]
+            near[apart + k] -= own[apart]
+        order = np.argsort(buckets, kind="stable")
+        found, first = np.unique(buckets[order], return_index=True)
+        total[found] += np.add.reduceat(near[order].astype(np.int32), first, axis=0)
 
 
-def word_vectors(docs: DataFrame, words: Vocabulary, text_col: str = "text") -> np.ndarray:
+def word_vectors(docs: DataFrame, text_col: str = "text") -> np.ndarray:
     """Unit word vectors from the neighbours in all documents."""
-    index = index_vectors(words)
-    shared = docs.sparkSession.sparkContext.broadcast((words, index))
+    shared = docs.sparkSession.sparkContext.broadcast(index_vectors())
+    names = [f"d{k}" for k in range(DIMENSIONS)]
 
     def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own, vectors = shared.value
-        total = np.zeros(vectors.shape, np.int64)
+        total = np.zeros((BUCKETS, DIMENSIONS), np.int64)
         for batch in batches:
-            total += neighbours(own, batch.column(0).to_pylist()) @ vectors
-        cells = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(cells), pa.array(total.ravel()[cells])], names=["cell", "total"])
+            add_neighbours(total, shared.value, batch.column(0).to_pylist())
+        found = np.flatnonzero(total.any(axis=1))
+        for at in range(0, len(found), 8192):
+            part = found[at:at + 8192]
+            yield pa.RecordBatch.from_arrays([pa.array(part), *map(pa.array, np.ascontiguousarray(total[part].T))], names=["bucket", *names])
 
-    cells = (docs.select(text_col).mapInArrow(sums, "cell long, total long")
-             .groupBy("cell").agg(F.sum("total").alias("total")).toArrow())
-    total = np.zeros(index.size)
-    total[cells["cell"].to_numpy()] = cells["total"].to_numpy()
-    return unit(total.reshape(index.shape))
+    rows = (docs.select(text_col).mapInArrow(sums, ", ".join(f"{name} long" for name in ["bucket", *names]))
+            .groupBy("bucket").agg(*(F.sum(name).alias(name) for name in names)).toArrow())
+    total = np.zeros((BUCKETS, DIMENSIONS))
+    total[rows["bucket"].to_numpy()] = np.stack([rows[name].to_numpy() for name in names], axis=1)
+    return unit(total)
 
 
 def unit(vectors: np.ndarray) -> np.ndarray:
     return (vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)).astype(np.float32)
 
 
-def pooled(words: Vocabulary, vectors: np.ndarray, texts: Sequence[str | None]) -> np.ndarray:
-    """The average word vector of each text."""
-    sums = np.zeros((len(texts), vectors.shape[1]))
+def pooled(vectors: np.ndarray, texts: Sequence[str | None]) -> np.ndarray:
+    """The average word vector of each text and the shares of its tokens' shapes."""
+    sums = np.zeros((len(texts), vectors.shape[1] + len(SHAPES)))
     counts = np.zeros(len(texts))
-    for rows, held in characters.blocks(texts):
+    for rows, held in characters.blocks(texts, BLOCK_CHARS):
         block = characters.Block(held)
-        starts, types = words.types(block)
-        first = np.searchsorted(starts, block.starts)
-        n = np.diff(np.append(first, len(starts)))
-        for at in range(0, len(held), 512):  # bounds the table of counts by text and type
-            part = slice(first[at], first[at] + n[at:at + 512].sum())
-            text = np.repeat(np.arange(len(n[at:at + 512])), n[at:at + 512])
-            table = np.bincount(text * len(words) + types[part], minlength=len(n[at:at + 512]) * len(words))
-            np.add.at(sums, rows[at:at + 512], table.reshape(-1, len(words)).astype(np.float32) @ vectors)
-        np.add.at(counts, rows, n)
+        starts, buckets, shapes = words(block)
+        if not len(starts):
+            continue
+        text = np.searchsorted(block.starts, starts, side="right") - 1
+        found, first = np.unique(text, return_index=True)
+        own = np.asarray(rows)[found]
+        np.add.at(sums[:, :vectors.shape[1]], own, np.add.reduceat(vectors[buckets], first, axis=0))
+        shares = np.bincount(text * len(SHAPES) + shapes, minlength=len(held) * len(SHAPES)).reshape(-1, len(SHAPES))
+        np.add.at(sums[:, vectors.shape[1]:], own, shares[found])
+        np.add.at(counts, own, np.diff(np.append(first, len(starts))))
     return (sums / np.maximum(counts, 1)[:, None]).astype(np.float32)
 
 
 @dataclass
 class QualityModel:
-    words: Vocabulary
     vectors: np.ndarray
     layers: list[np.ndarray]  # weights and offsets of both layers
     temperature: float = 1.0
 
     def score(self, texts: Sequence[str | None]) -> np.ndarray:
-        return 1 / (1 + np.exp(-self.raw(pooled(self.words, self.vectors, texts)) / self.temperature))
+        return 1 / (1 + np.exp(-self.raw(pooled(self.vectors, texts)) / self.temperature))
 
     def raw(self, data: np.ndarray) -> np.ndarray:
         a, b, c, d = self.layers
         return np.clip(np.maximum(data @ a + b, 0) @ c + d, -500, 500).astype(np.float64)
 
 
-def fit(words: Vocabulary, vectors: np.ndarray, texts: Sequence[str], good: Sequence[int],
+def fit(vectors: np.ndarray, texts: Sequence[str], good: Sequence[int],
         row_weights: np.ndarray | None = None, seed: int = 5) -> QualityModel:
     labels = np.asarray(good, np.float32)
     weight = np.ones(len(labels)) if row_weights is None else np.asarray(row_weights)
     weight = (weight / max(weight.sum(), 1e-9)).astype(np.float32)
     rng = np.random.default_rng(seed)
-    layers = [rng.normal(0, (2 / DIMENSIONS) ** 0.5, (DIMENSIONS, HIDDEN)).astype(np.float32), np.zeros(HIDDEN, np.float32),
+    inputs = vectors.shape[1] + len(SHAPES)
+    layers = [rng.normal(0, (2 / inputs) ** 0.5, (inputs, HIDDEN)).astype(np.float32), np.zeros(HIDDEN, np.float32),
               rng.normal(0, (1 / HIDDEN) ** 0.5, HIDDEN).astype(np.float32), np.zeros(1, np.float32)]
-    model = QualityModel(words, vectors, layers)
+    model = QualityModel(vectors, layers)
     if len(set(labels.tolist())) < 2:
         layers[2][:] = 0
         layers[3][:] = 50.0 if labels.sum() else -50.0
         return model
-    data = pooled(words, vectors, texts)
+    data = pooled(vectors, texts)
     check = np.arange(len(labels)) % 5 == 4
     if len(set(labels[check].tolist())) < 2 or len(set(labels[~check].tolist())) < 2:
         check[:] = False
@@ -244,8 +227,7 @@ def fit_documents(docs: DataFrame, labels: DataFrame, *, id_col: str = "doc_id",
                   label_col: str = "quality", rows_per_label: int = ROWS_PER_LABEL) -> QualityModel:
     """Word vectors from all documents, and the network from a bounded sample of the labelled ones."""
     texts, good, weights = labelled_sample(docs, labels, id_col, text_col, label_col, rows_per_label)
-    words = vocabulary(texts)
-    return fit(words, word_vectors(docs, words, text_col), texts, good, weights)
+    return fit(word_vectors(docs, text_col), texts, good, weights)
 
 
 def quality(docs: DataFrame, model: QualityModel, keep: Sequence[str] = ("doc_id",), text_col: str = "text") -> DataFrame:
