@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import model
-from topicsync.functions.json_text import decode_columns, path_kind_text, key_text
+from topicsync.functions.json_text import MAX_DEPTH, decode_columns, key_text, path_kind_text
 
 BODIES = [
     '{"a":{"v":"x"}}', '{"a":{"v":2.10}}', '{"a":{"v":1.0}}', '{"a":{"v":1e3}}', '{"a":{"v":7}}',
@@ -70,3 +70,17 @@ def test_only_one_whole_value_is_readable(spark):
     df = spark.createDataFrame(rows, "n int, value binary")
     got = {r.n: r.ok for r in df.select("n", decode_columns(F.col("value"))["ok"].alias("ok")).collect()}
     assert got == dict(enumerate(texts.values()))
+
+
+def test_deep_nesting_is_refused_and_ends_nothing(spark):
+    """Made-up messages. Each runs through key lookup, which must not run out of stack."""
+    def nested(levels):
+        return b'{"a":' * levels + b"1" + b"}" * levels
+
+    values = {1: (nested(1), None), 2: (nested(1000), None), 3: (nested(MAX_DEPTH), None), 4: (nested(5000), "too_deep"),
+              5: (nested(200_000), "too_deep"), 6: (nested(5000)[:-1], "invalid_json"), 7: (b"[" * 5000, "invalid_json")}
+    df = spark.createDataFrame([(n, value) for n, (value, _) in values.items()], "n int, value binary")
+    dec = decode_columns(F.col("value"))
+    rows = df.select("n", dec["reason"].alias("reason"), key_text(dec["variant"], ["a", "a.a"], dec["body"]).alias("key")).collect()
+    assert {r.n: r.reason for r in rows} == {n: reason for n, (_, reason) in values.items()}
+    assert {r.n: r.key for r in rows if r.reason is None} == {1: "1:", 2: ":", 3: ":"}

@@ -24,8 +24,18 @@ def raw_text(value: Column) -> Column:
     return F.when(F.startswith(text, F.lit(BOM)), F.substring(text, 2, 2_147_483_647)).otherwise(text)
 
 
-# A message of any size that the job accepts may be one long or deep value.
-PARSER_OPTIONS = {"maxStringLen": "2147483647", "maxNestingDepth": "2147483647", "maxNumLen": "2147483647",
+# Deepest nesting that is read. Parsing descends a level per call, so a few
+# thousand levels would exhaust an executor's default stack and end its process.
+# Copying a parsed value or asking for its schema takes several calls per level,
+# so neither is done with objects and arrays.
+MAX_DEPTH = 1100
+
+# Where a parsed message has its body: it is read as the first element of an array.
+ROOT = "$[0]"
+
+# A message of any size that the job accepts may be one long value. The array
+# that messages are wrapped in adds a level.
+PARSER_OPTIONS = {"maxStringLen": "2147483647", "maxNestingDepth": str(MAX_DEPTH + 1), "maxNumLen": "2147483647",
                   "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
@@ -40,30 +50,42 @@ def _wrapped(text: Column) -> tuple[Column, Column]:
     return F.from_json(F.concat(F.lit("["), text, F.lit(","), mark.cast("string"), F.lit("]")), "variant", PARSER_OPTIONS), mark
 
 
+def _too_deep(text: Column) -> Column:
+    """Whether a text that was not read is JSON with more than ``MAX_DEPTH`` levels.
+
+    The text stands for a field that is not asked for, which the parser skips
+    without descending into it.
+    """
+    brackets = F.length(text) - F.length(F.translate(text, "[{", ""))
+    options = {**PARSER_OPTIONS, "maxNestingDepth": "2147483647", "columnNameOfCorruptRecord": "bad"}
+    skipped = F.from_json(F.concat(F.lit('{"m":'), text, F.lit("}")), "none int, bad string", options)
+    return F.when(brackets > MAX_DEPTH, skipped["bad"].isNull()).otherwise(False)
+
+
 def decode_columns(value: Column) -> dict[str, Column]:
     """Expressions that decode one message value.
 
-    Returns ``text`` (value without byte-order mark), ``utf8`` (the bytes are
-    valid UTF-8), ``ok``, ``body`` and ``variant``. ``ok`` is true for a NULL value and for valid
-    UTF-8 holding exactly one JSON value after an optional byte-order mark;
-    repeated field names are allowed (the session must set
+    Returns ``text`` (value without byte-order mark), ``ok``, ``reason``,
+    ``body`` and ``variant``. ``ok`` is true for a NULL value and for valid
+    UTF-8 holding exactly one JSON value of up to ``MAX_DEPTH`` levels after an
+    optional byte-order mark; repeated field names are allowed (the session must set
     ``spark.sql.variant.allowDuplicateKeys``; the last occurrence wins).
-    ``body`` is the JSON text without the mark and ``variant`` its parsed
-    form; both are NULL for NULL or unreadable values.
+    ``reason`` says why a value is not ok: ``invalid_utf8``, ``too_deep`` or ``invalid_json``.
+    ``body`` is the JSON text without the mark and ``variant`` holds its parsed
+    form at ``ROOT``; both are NULL for NULL or unreadable values.
     """
     text = raw_text(value)
     utf8 = F.is_valid_utf8(value.cast("string"))
     wrapped, mark = _wrapped(text)
-    first = F.try_variant_get(wrapped, "$[0]", "variant")
-    whole = (F.try_variant_get(wrapped, "$[1]", "bigint") == mark) & F.try_variant_get(wrapped, "$[2]", "variant").isNull()
-    readable = utf8 & first.isNotNull() & whole
+    marked = F.coalesce(F.try_variant_get(wrapped, "$[1]", "bigint") == mark, F.lit(False))
+    readable = utf8 & marked & F.try_variant_get(wrapped, "$[2]", "variant").isNull()
     ok = value.isNull() | F.coalesce(readable, F.lit(False))
     return {
         "text": text,
-        "utf8": utf8,
         "ok": ok,
+        "reason": F.when(~ok, F.when(~utf8, "invalid_utf8").when(_too_deep(text), "too_deep").otherwise("invalid_json")),
         "body": F.when(readable, text),
-        "variant": F.when(readable, first),
+        "variant": F.when(readable, wrapped),
     }
 
 
@@ -92,17 +114,25 @@ def variant_paths(path: str) -> list[str]:
     for seg in split_path(path):
         options = [False, True] if seg.isdigit() else [False]
         readings = [r + _segment(seg, idx) for r in readings for idx in options]
-    return ["$" + r for r in readings]
+    return [ROOT + r for r in readings]
+
+
+def is_object(variant: Column, path: str) -> Column:
+    """Whether there is a JSON object at a variant path, told without reading its fields."""
+    return F.try_variant_get(variant, path, "struct<_: boolean>").isNotNull()
 
 
-def value_at(variant: Column, path: str) -> Column:
-    """The variant value at a dotted path, NULL when absent."""
-    found = [F.try_variant_get(variant, p, "variant") for p in variant_paths(path)]
-    return found[0] if len(found) == 1 else F.coalesce(*found)
+def value_at(variant: Column, path: str) -> tuple[Column, Column]:
+    """Whether a dotted path leads to an object or array, and otherwise the value there, NULL when absent."""
+    container, found = F.lit(False), []
+    for p in variant_paths(path):
+        container = container | is_object(variant, p) | F.try_variant_get(variant, p, "array<boolean>").isNotNull()
+        found.append(F.try_variant_get(variant, p, "variant"))
+    return container, F.when(~container, F.coalesce(*found))
 
 
 def kind_of(node: Column) -> Column:
-    """Kind of a variant value: string, integer, decimal, boolean, null, missing, container."""
+    """Kind of a variant value that is no container: string, integer, decimal, boolean, null, missing."""
     sch = F.schema_of_variant(node)
     # Parsing keeps a number's digits but not its written form: "1.0" becomes
     # DECIMAL(1,0). A scale-0 decimal of up to 18 digits was therefore written
@@ -115,8 +145,7 @@ def kind_of(node: Column) -> Column:
         .when(sch == "BOOLEAN", F.lit("boolean"))
         .when(sch.isin("BIGINT", "INT", "SMALLINT", "TINYINT"), F.lit("integer"))
         .when((dec_digits != "") & (dec_digits.cast("int") > 18), F.lit("integer"))
-        .when(sch.startswith("DECIMAL") | sch.isin("DOUBLE", "FLOAT"), F.lit("decimal"))
-        .otherwise(F.lit("container"))
+        .otherwise(F.lit("decimal"))
     )
 
 
@@ -167,8 +196,8 @@ def number_text(body: Column, path: str) -> Column:
 def path_kind_text(variant: Column, path: str, body: Column) -> tuple[Column, Column]:
     """``(kind, text)`` of the value at ``path`` of a parsed body; ``body`` is its
     text, which is read again only for the rare numbers that need it."""
-    node = value_at(variant, path)
-    kind = kind_of(node)
+    container, node = value_at(variant, path)
+    kind = F.when(container, "container").otherwise(kind_of(node))
     written = F.when(doubtful_number(node), number_text(body, path))
     exact = F.when(written.isNull(), kind).when(written.rlike(r"^-?\d+$"), F.lit("integer")).otherwise(F.lit("decimal"))
     return exact, F.coalesce(written, text_of(node, kind), F.lit(""))

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topicsync import session
-from topicsync.functions.json_text import decode_columns
+from topicsync.functions.json_text import ROOT, decode_columns, is_object
 from topicsync.functions.ordered import running_max
 from topicsync.operators.shaping import joined_records, message_bodies
 from topicsync.operators.sync import DEFAULT_SLICE_MS, Synchronization
@@ -144,20 +144,21 @@ def missing_stage_redrive(spark: SparkSession, tables_dir: str) -> DataFrame:
     as_of = F.broadcast(s.as_of_table)
     # A waiting key has an alert exactly if its first record is overdue.
     overdue = F.unix_millis("first_ts") + F.lit(spec.horizon_ms) < F.unix_millis("as_of")
-    late = s.pending().join(as_of, "config_id").where(overdue).select("key", *POSITION)
-    bodies = decode(t.log.where(F.col("topic").isin(*spec.topics))).select(*POSITION, "body", "variant")
-    found = late.join(bodies, POSITION)
+    late = s.pending().join(as_of, "config_id").where(overdue).select(F.col("key").alias("key_text"), *POSITION)
+    # Only the messages that are needed are parsed.
+    found = late.join(t.log.where(F.col("topic").isin(*spec.topics)), POSITION).dropDuplicates(["key_text"])
+    found = decode(found, "key_text").withColumnRenamed("key_text", "key")
     missing = [(side, spec.topic(1 - side), _object_text(REDRIVE_PATHS[1 - side])) for side in (0, 1)]
     is_left = F.col("topic") == F.lit(spec.left_topic)
     return found.select("key", F.when(is_left, missing[0][1]).otherwise(missing[1][1]).alias("missing_topic"),
-                        F.when(is_left, missing[0][2]).otherwise(missing[1][2]).alias("value")).dropDuplicates(["key"])
+                        F.when(is_left, missing[0][2]).otherwise(missing[1][2]).alias("value"))
 
 
 def _object_text(path: str | None) -> Column:
     """The JSON object at a path of ``variant`` as text, NULL if there is none."""
-    node = F.col("variant") if path is None else F.try_variant_get("variant", f"$.{path}", "variant")
-    text = F.col("body") if path is None else F.to_json(node)
-    return F.when(F.schema_of_variant(node).startswith("OBJECT"), text)
+    place = ROOT if path is None else f"{ROOT}.{path}"
+    text = F.col("body") if path is None else F.try_variant_get("variant", place, "string")
+    return F.when(is_object(F.col("variant"), place), text)
 
 
 # Typed tables ---------------------------------------------------------------------
@@ -166,7 +167,7 @@ def load_joined(joined: DataFrame, topic: str, root: str) -> tuple[DataFrame, Da
     typed tables below ``root``; ``topic`` names the body that holds them."""
     spark = joined.sparkSession
     parsed = joined.select("key", decode_columns(F.encode("record", "UTF-8"))["variant"].alias("whole"))
-    bodies = parsed.select("key", F.try_variant_get("whole", f'$["{topic}"]', "variant").alias("body"))
+    bodies = parsed.select("key", F.try_variant_get("whole", f'{ROOT}["{topic}"]', "variant").alias("body"))
     packages = bodies.select("key", _typed("body", "$.payload.repoPath", "string").alias("repo_path"),
                              _typed("body", "$.payload.commitTag", "string").alias("commit_tag"),
                              _typed("body", "$.payload.date", "long").alias("released"))

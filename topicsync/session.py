@@ -14,8 +14,9 @@ meaning or their behaviour at scale:
 
 from __future__ import annotations
 
-import os
+import re
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -61,33 +62,28 @@ def prepare(spark: SparkSession) -> SparkSession:
 def checkpoint_root(spark: SparkSession) -> str:
     """Folder for checkpoints and intermediate tables.
 
-    Uses the session's ``spark.checkpoint.dir`` when the cluster names one.
-    Only when it is unset (local runs and tests) is a fresh temporary folder
-    created and registered.
+    This is the session's ``spark.checkpoint.dir``, or else the folder set on
+    the context. Where neither names one, a local session gets a fresh temporary
+    folder. On a cluster that fails: executors and driver must share the folder.
     """
     sc = spark.sparkContext
     root = (spark.conf.get("spark.checkpoint.dir", None)
             or sc.getConf().get("spark.checkpoint.dir", None))
     if not root and sc.getCheckpointDir():
-        # A checkpoint folder set on the context (Spark adds a sub-folder).
-        root = sc.getCheckpointDir().rsplit("/", 1)[0]
+        # Spark adds a sub-folder of its own and names local folders "file:/...".
+        root = re.sub("^file:/+", "/", sc.getCheckpointDir().rsplit("/", 1)[0])
     if not root:
+        if not re.match(r"local(\[|$)", sc.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors can reach")
         root = tempfile.mkdtemp(prefix="topicsync-")
-        spark.conf.set("spark.checkpoint.dir", root)
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(root)
     return root
 
 
 def scratch_dir(spark: SparkSession, name: str) -> str:
-    """A new, unique folder under the checkpoint root for one run's files."""
-    root = checkpoint_root(spark)
-    if "://" in root:
-        # Remote file systems create folders on write.
-        import uuid
-        return f"{root.rstrip('/')}/{name}-{uuid.uuid4().hex}"
-    os.makedirs(root, exist_ok=True)
-    return tempfile.mkdtemp(prefix=f"{name}-", dir=root)
+    """A new, unique folder under the checkpoint root for one run's files, made by its first write."""
+    return f"{checkpoint_root(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
 
 
 def local_session(app: str = "topicsync", cores: int = 8, shuffle_partitions: int = 8) -> SparkSession:

@@ -70,25 +70,23 @@ def two_topic_source(log: DataFrame, spec: SyncSpec) -> DataFrame:
     return distinct_positions(log.where(F.col("topic").isin(*spec.topics)))
 
 
-def decode(log: DataFrame) -> DataFrame:
+def decode(log: DataFrame, *keep: str) -> DataFrame:
     """Decode raw messages (any number of copies per position).
 
-    Columns: ``topic, partition, offset, ts, ts_ms, value_len, ok, reason,
+    Columns: those in ``keep``, then ``topic, partition, offset, ts, ts_ms, value_len, ok, reason,
     body, variant``. ``value_len`` is the value's length in bytes (NULL for a
     NULL value); ``ok``, ``body`` and ``variant`` are described in
-    ``functions.json_text.decode_columns``; ``reason`` says why a value is
-    unreadable (``invalid_utf8`` or ``invalid_json``). The message key is not
-    decoded.
+    ``functions.json_text.decode_columns``, as is ``reason``, why a value is
+    unreadable. The message key is not decoded.
     """
     dec = decode_columns(F.col("value"))
     return log.select(
-        "topic", "partition", "offset",
+        *keep, "topic", "partition", "offset",
         F.col("timestamp").alias("ts"),
         F.unix_millis(F.col("timestamp")).alias("ts_ms"),
         F.octet_length("value").cast("long").alias("value_len"),
         dec["ok"].alias("ok"),
-        F.when(~dec["ok"], F.when(~dec["utf8"], F.lit("invalid_utf8")).otherwise(F.lit("invalid_json")))
-         .alias("reason"),
+        dec["reason"].alias("reason"),
         dec["body"].alias("body"),
         dec["variant"].alias("variant"),
     )
@@ -104,8 +102,9 @@ def unreadable(log: DataFrame) -> DataFrame:
     """Messages whose value cannot be read as JSON, one per log position.
 
     Columns ``topic, partition, offset, ts, size_bytes, reason``; ``reason`` is
-    ``invalid_utf8`` when the bytes are not UTF-8, else ``invalid_json``. The
-    log position is kept so the message can be repaired and replayed.
+    ``invalid_utf8`` when the bytes are not UTF-8, ``too_deep`` for JSON with more
+    levels than are read, else ``invalid_json``. The log position is kept so the
+    message can be repaired and replayed.
     """
     bad = decode(log).where(~F.col("ok")).select(
         *POSITION, "ts", F.col("value_len").alias("size_bytes"), "reason")
