@@ -263,6 +263,13 @@ class Synchronization:
             F.concat(F.lit("Missing information from "), missing).alias("error"),
         )
 
+    def armed_timers(self) -> DataFrame:
+        """Timers that have not fired by ``as_of`` (``config_id, key, t_ms`` of their
+        records). A join cancels that of its waiting record alone."""
+        pred = self.predecessors.select(*SCOPE, ms(F.col("predecessor")["ts"]).alias("pred_ms"))
+        timers = self.join_key_state(self._timers(), pred, ["t_ms"], "left")
+        return timers.where((F.col("reach_ms") >= F.col("as_of_ms")) & ~F.col("t_ms").eqNullSafe(F.col("pred_ms"))).select(*SCOPE, "t_ms")
+
     def orphans(self, honour_switch: bool = True) -> DataFrame:
         """Timers of joined keys that expire after the join and before ``as_of``:
         ``config_id, key, deadline``."""

@@ -11,6 +11,8 @@ at-least-once consumer redelivers; such rows are copies and count once.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,18 +41,47 @@ def read_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, "deliveries"))
 
 
-def kafka_read_options(brokers: str | list[str], topics: tuple[str, ...] | list[str]) -> dict[str, str]:
+def committed_starts(commits: DataFrame, group_id: str, topics: tuple[str, ...] | list[str], at: str) -> DataFrame:
+    """Where a consumer group goes on in each partition: ``topic, partition,
+    committed_offset`` of its latest commit by the instant ``at``. Partitions
+    without one have no row."""
+    own = commits.where((F.col("group_id") == F.lit(group_id)) & F.col("topic").isin(*topics)
+                        & (F.col("commit_ts") <= F.lit(at).cast("timestamp")))
+    latest = F.max(F.struct("commit_ts", "committed_offset"))["committed_offset"]
+    return own.groupBy("topic", "partition").agg(latest.alias("committed_offset"))
+
+
+def from_starts(messages: DataFrame, starts: DataFrame) -> DataFrame:
+    """The messages (a table or a stream) at or behind the committed offset of their
+    partition, and all messages of partitions without one."""
+    # One row for each partition of the topics.
+    known = F.broadcast(starts.select("topic", "partition", "committed_offset"))
+    return (messages.join(known, ["topic", "partition"], "left")
+            .where(F.coalesce(F.col("offset") >= F.col("committed_offset"), F.lit(True))).select(*messages.columns))
+
+
+def kafka_starting_offsets(starts: DataFrame, partitions: dict[str, int]) -> str:
+    """The same starts for the Kafka source, which wants every partition named;
+    ``partitions`` gives each topic's number of them."""
+    known = {(r["topic"], r["partition"]): r["committed_offset"] for r in starts.collect()}
+    earliest = -2
+    return json.dumps({topic: {str(p): known.get((topic, p), earliest) for p in range(number)}
+                       for topic, number in partitions.items()})
+
+
+def kafka_read_options(brokers: str | list[str], topics: tuple[str, ...] | list[str],
+                       starting_offsets: str = "earliest") -> dict[str, str]:
     """Options for ``spark.readStream.format("kafka")`` reading the sides.
 
-    Starts at the earliest offset when the query has no checkpoint yet and
-    allows messages up to the size limit the producers use.
+    A query without checkpoint starts at ``starting_offsets`` (see
+    ``kafka_starting_offsets``). Messages may be as large as the producers allow.
     """
     if not isinstance(brokers, str):
         brokers = ",".join(brokers)
     return {
         "kafka.bootstrap.servers": brokers,
         "subscribe": ",".join(topics),
-        "startingOffsets": "earliest",
+        "startingOffsets": starting_offsets,
         "kafka.max.partition.fetch.bytes": str(MESSAGE_SIZE_LIMIT),
         "failOnDataLoss": "true",
     }

@@ -23,8 +23,8 @@ from topicsync.functions.json_text import key_text
 from topicsync.functions.records import body_or_null, json_object, json_string
 from topicsync.operators.shaping import encode_messages
 from topicsync.sinks.writers import write_messages
-from topicsync.sources.topic_log import decode, topic_guard
-from topicsync.streaming.processor import INPUT_COLUMNS, OUTPUT_SCHEMA, SyncProcessor
+from topicsync.sources.topic_log import POSITION, decode, topic_guard
+from topicsync.streaming.processor import GROUP_COLUMNS, INPUT_COLUMNS, OUTPUT_SCHEMA, SyncProcessor
 
 
 @dataclass
@@ -32,31 +32,53 @@ class StreamOutputs:
     root: str
     joined_topic: str
     delay_topic: str
-    events_path: str
-    stats_path: str  # status rows of the keys touched by each batch
 
+    @property
+    def events_path(self) -> str:
+        return f"{self.root}/events"
 
-def keyed_stream(stream: DataFrame, spec: SyncSpec, subscribe: bool = True) -> DataFrame:
-    """Readable records of the two topics with key, side and body; a record of
-    any other topic fails the query (the source normally subscribes to the two)."""
+    @property
+    def quarantine_path(self) -> str:
+        return f"{self.root}/quarantine"
+
+    @property
+    def offsets_path(self) -> str:
+        return f"{self.root}/offsets"
+
+    @property
+    def audit_path(self) -> str:
+        return f"{self.root}/audit"
+
+
+def grouped_stream(stream: DataFrame, spec: SyncSpec, subscribe: bool = True) -> DataFrame:
+    """Messages of the two topics in groups: readable records by key, with side and
+    body, and each unreadable message by its position, with its bytes and the
+    reason. A record of any other topic fails the query (the source normally
+    subscribes to the two)."""
     src = stream.where(F.col("topic").isin(*spec.topics)) if subscribe else stream
-    dec = decode(src).where("ok")
+    dec = decode(src, "value")
     side = topic_guard(F.col("topic"), spec)
+    key = (F.when(side == 0, key_text(F.col("variant"), spec.left_paths, F.col("body")))
+           .otherwise(key_text(F.col("variant"), spec.right_paths, F.col("body"))))
     return dec.select(
-        F.when(side == 0, key_text(F.col("variant"), spec.left_paths, F.col("body")))
-         .otherwise(key_text(F.col("variant"), spec.right_paths, F.col("body"))).alias("key"),
-        side.alias("side"), "topic", "partition", "offset", "ts", "ts_ms", "body")
+        F.when(F.col("ok"), key).alias("key"), F.when(~F.col("ok"), F.to_json(F.struct(*POSITION))).alias("unreadable"),
+        side.alias("side"), *POSITION, "ts", "ts_ms", "body", F.when(~F.col("ok"), F.col("value")).alias("value"), "reason")
 
 
-def sync_events(keyed: DataFrame, spec: SyncSpec) -> DataFrame:
-    """The stateful pass: one row per join, alert and orphan timer."""
-    watermarked = keyed.withWatermark("ts", f"{spec.disorder_ms + 1} milliseconds")
+def sync_events(grouped: DataFrame, spec: SyncSpec, audit: bool = False, state: DataFrame | None = None) -> DataFrame:
+    """The stateful pass over ``grouped_stream``: its output rows, told apart by ``kind``.
+
+    ``state`` (see ``streaming.state``) is what a job without checkpoint starts from.
+    """
+    # An unreadable message is no record, so it doesn't move event time.
+    timed = grouped.withColumn("ts", F.when(F.col("unreadable").isNull(), F.col("ts")))
+    watermarked = timed.withWatermark("ts", f"{spec.disorder_ms + 1} milliseconds")
     # Dropping the watermarked column keeps late rows: the operator would drop
     # rows behind the watermark if it could see their event time.
     rows = watermarked.drop("ts").select(*INPUT_COLUMNS)
-    return rows.groupBy("key").transformWithState(
-        SyncProcessor(spec.window_ms, spec.disorder_ms, spec.alerts_enabled),
-        OUTPUT_SCHEMA, "Append", "EventTime")
+    return rows.groupBy(*GROUP_COLUMNS).transformWithState(
+        SyncProcessor(spec.window_ms, spec.disorder_ms, spec.alerts_enabled, audit),
+        OUTPUT_SCHEMA, "Append", "EventTime", initialState=state.groupBy(*GROUP_COLUMNS) if state is not None else None)
 
 
 def _joined_json(spec: SyncSpec) -> F.Column:
@@ -78,40 +100,67 @@ def _delay_json(spec: SyncSpec) -> tuple[F.Column, F.Column]:
     ])
 
 
-def write_batch(spec: SyncSpec, out: StreamOutputs, label: str | None = None, kafka: dict[str, str] | None = None):
-    """The ``foreachBatch`` function writing both sinks from one batch of events.
-
-    Event rows (joins, alerts, orphan timers) go to the events table and the
-    keys' status rows to the status table, tagged with ``label`` (the run).
-    With ``kafka`` options both outputs go to their topics, else to folders. A
-    batch that is replayed after a failure is then published again.
+def _audit_log(batch: DataFrame, spec: SyncSpec) -> DataFrame:
+    """The decisions of a batch in the columns of the audit table."""
+    kind = F.col("kind")
+    event = (F.when(kind == "incoming", "INCOMING").when(kind == "duplicate", "DUPLICATE")
+             .when(kind == "override", "DUPLICATE-OVERRIDE").when(kind == "joined", "JOIN")
+             .when(kind.isin("delay", "orphan"), "DELAY"))
+    joined, orphan = kind == "joined", kind == "orphan"
+    waited = (F.when(joined, F.col("second_ts_ms") - F.col("first_ts_ms"))
+              .when(kind == "delay", F.col("deadline_ms") + F.lit(spec.disorder_ms) - F.col("first_ts_ms"))
+              .when(kind == "override", F.col("waited_ms")).otherwise(-1))
+    return batch.where(event.isNotNull()).select(
+        "key", event.alias("event"), F.when(joined, "BOTH").when(orphan, "NONE").otherwise(F.col("first_topic")).alias("topic"),
+        F.timestamp_millis(F.when(joined, F.col("second_ts_ms")).otherwise(F.coalesce("deadline_ms", "first_ts_ms"))).alias("event_ts"),
+        F.when(joined, F.col("second_partition")).otherwise(F.col("first_partition")).alias("partition"),
+        F.when(joined, F.col("second_offset")).otherwise(F.col("first_offset")).alias("offset"),
+        waited.cast("long").alias("duration_ms"))
+
+
+def write_batch(spec: SyncSpec, out: StreamOutputs, label: str | None = None, kafka: dict[str, str] | None = None,
+                audit: bool = False):
+    """The ``foreachBatch`` function writing all outputs from one batch of rows.
+
+    Event rows are tagged with ``label`` (the run). With ``kafka`` options joined
+    and delay records go to their topics, else to folders. A batch that is
+    replayed after a failure is then published again.
     """
 
     def run(batch: DataFrame, batch_id: int) -> None:
+        def table(rows: DataFrame, path: str) -> None:
+            rows.write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
+
         batch.persist()
         try:
-            joined = batch.where(F.col("kind") == "joined").select(
-                "key", _joined_json(spec).alias("record"))
+            kind = F.col("kind")
+            joined = batch.where(kind == "joined").select("key", _joined_json(spec).alias("record"))
             write_messages(encode_messages(joined, spec.joined_sink), out.root, spec.joined_sink,
                            kafka, batch_id)
-            delays = batch.where(F.col("kind") == "delay")
+            delays = batch.where(kind == "delay")
             error, record = _delay_json(spec)
             write_messages(encode_messages(delays.select("key", record.alias("record")), spec.delay_sink),
                            out.root, spec.delay_sink, kafka, batch_id)
-            batch.where(F.col("kind") == "status").select(
-                "key", "done", F.col("first_topic").alias("waiting_topic"), "alerts",
-                F.timestamp_millis("join_ts_ms").alias("join_ts"), F.timestamp_millis("last_ts_ms").alias("last_ts"),
-                F.lit(label).alias("run"), F.lit(batch_id).alias("batch_id"),
-            ).write.mode("overwrite").parquet(f"{out.stats_path}/batch={batch_id}")
-            batch.where(F.col("kind") != "status").select(
+            table(batch.where(kind == "unreadable").select(
+                F.col("first_topic").alias("topic"), F.col("first_partition").alias("partition"),
+                F.col("first_offset").alias("offset"), F.timestamp_millis("first_ts_ms").alias("ts"), "value", "reason",
+            ), out.quarantine_path)
+            # One row for each partition of the topics.
+            table(batch.select(F.explode("next_offsets").alias("read")).groupBy("read.topic", "read.partition")
+                  .agg(F.max("read.next_offset").alias("committed_offset"))
+                  .select(F.lit(spec.extra.get("group_id")).cast("string").alias("group_id"), "topic", "partition", "committed_offset",
+                          F.current_timestamp().alias("commit_ts")).coalesce(1), out.offsets_path)
+            if audit:
+                table(_audit_log(batch, spec), out.audit_path)
+            table(batch.where(kind.isin("joined", "delay", "orphan", "status")).select(
                 "kind", "key", "first_topic", "first_partition", "first_offset",
                 F.timestamp_millis("first_ts_ms").alias("first_ts"), "second_topic", "second_partition",
                 "second_offset", F.timestamp_millis("second_ts_ms").alias("second_ts"),
                 F.timestamp_millis("deadline_ms").alias("deadline"), error.alias("error"),
-                F.when(F.col("kind") == "joined", _joined_json(spec))
-                 .when(F.col("kind") == "delay", record).alias("record"),
-                F.lit(label).alias("run"),
-            ).write.mode("overwrite").parquet(f"{out.events_path}/batch={batch_id}")
+                F.when(kind == "joined", _joined_json(spec)).when(kind == "delay", record).alias("record"),
+                "done", "alerts", F.timestamp_millis("join_ts_ms").alias("join_ts"),
+                F.timestamp_millis("last_ts_ms").alias("last_ts"), F.lit(label).alias("run"),
+            ), out.events_path)
         finally:
             batch.unpersist()
 
@@ -120,16 +169,17 @@ def write_batch(spec: SyncSpec, out: StreamOutputs, label: str | None = None, ka
 
 def start_sync_stream(stream: DataFrame, spec: SyncSpec, out_root: str, checkpoint: str,
                       available_now: bool = True, label: str | None = None,
-                      kafka: dict[str, str] | None = None
+                      kafka: dict[str, str] | None = None, audit: bool = False, state: DataFrame | None = None,
                       ) -> tuple[StreamingQuery, StreamOutputs]:
     """Start the streaming synchronization; outputs go under ``out_root``.
-    ``label`` tags this run's event and status rows (for instance its day).
+    ``label`` tags this run's event rows (for instance its day).
     ``kafka`` (see ``kafka_write_options``) sends joined and delay records to
-    their topics instead."""
-    root = out_root.rstrip("/")
-    out = StreamOutputs(root, spec.joined_sink, spec.delay_sink, f"{root}/events", f"{root}/status")
-    events = sync_events(keyed_stream(stream, spec), spec)
-    writer = events.writeStream.foreachBatch(write_batch(spec, out, label, kafka)).option(
+    their topics instead. ``audit`` logs every decision. ``state`` is taken over
+    by a job whose checkpoint is still empty; a later start needs it again, as it
+    is part of the query, but doesn't read it."""
+    out = StreamOutputs(out_root.rstrip("/"), spec.joined_sink, spec.delay_sink)
+    events = sync_events(grouped_stream(stream, spec), spec, audit, state)
+    writer = events.writeStream.foreachBatch(write_batch(spec, out, label, kafka, audit)).option(
         "checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start(), out
@@ -139,7 +189,7 @@ def start_watermark_stream(stream: DataFrame, spec: SyncSpec, stats_path: str, c
     """Track event time over the merged topics: per batch, the records seen
     (copies of a position once) and their largest timestamp. Records behind
     the watermark are counted like any other."""
-    keyed = keyed_stream(stream, spec).withWatermark("ts", f"{spec.disorder_ms + 1} milliseconds")
+    keyed = grouped_stream(stream, spec).where("unreadable IS NULL").withWatermark("ts", f"{spec.disorder_ms + 1} milliseconds")
 
     def run(batch: DataFrame, batch_id: int) -> None:
         (batch.select("topic", "partition", "offset", "ts").distinct()
@@ -152,4 +202,5 @@ def start_watermark_stream(stream: DataFrame, spec: SyncSpec, stats_path: str, c
 
 
 def read_events(spark: SparkSession, out: StreamOutputs) -> DataFrame:
+    """Joins, alerts, orphan timers and key status rows of all batches."""
     return spark.read.parquet(out.events_path)

@@ -16,6 +16,13 @@ deadline is behind the watermark) fire, so results do not depend on how the
 input is cut into batches, and a late row cannot cancel an alert that was due. Rows behind the
 watermark are applied like any other: the watermarked column is dropped before
 this operator, so Spark does not filter them out.
+
+Unreadable messages pass through the same operator, each as a group of its own
+named by its log position, so one pass over the input yields every output and a
+copy delivered later is known. They never touch the state of a key.
+
+A job can start from the state of another one: from a table of history or from
+the checkpoint of a stopped job (see ``streaming.state``).
 """
 
 from __future__ import annotations
@@ -24,51 +31,35 @@ from bisect import bisect_left
 
 from pyspark.sql import Row
 from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
-from pyspark.sql.types import (BooleanType, IntegerType, LongType, StringType, StructField,
-                               StructType)
-
-STATE_SCHEMA = StructType([
-    StructField("done", BooleanType()),
-    StructField("side", IntegerType()),
-    StructField("topic", StringType()),
-    StructField("partition", IntegerType()),
-    StructField("offset", LongType()),
-    StructField("ts_ms", LongType()),
-    StructField("body", StringType()),
-    StructField("first_topic", StringType()),
-    StructField("alerts", LongType()),
-    StructField("join_ts_ms", LongType()),
-    StructField("last_ts_ms", LongType()),
-])
-
-POSITION_SCHEMA = StructType([
-    StructField("topic", StringType()),
-    StructField("partition", IntegerType()),
-    StructField("offset", LongType()),
-])
-
-INPUT_COLUMNS = ["key", "side", "topic", "partition", "offset", "ts_ms", "body"]
-
-OUTPUT_SCHEMA = StructType([
-    StructField("kind", StringType()),          # joined, delay or orphan
-    StructField("key", StringType()),
-    StructField("first_topic", StringType()),
-    StructField("first_partition", IntegerType()),
-    StructField("first_offset", LongType()),
-    StructField("first_ts_ms", LongType()),
-    StructField("first_body", StringType()),
-    StructField("second_topic", StringType()),
-    StructField("second_partition", IntegerType()),
-    StructField("second_offset", LongType()),
-    StructField("second_ts_ms", LongType()),
-    StructField("second_body", StringType()),
-    StructField("deadline_ms", LongType()),
-    # Status rows (kind "status"): the key's state after this batch.
-    StructField("done", BooleanType()),
-    StructField("alerts", LongType()),
-    StructField("join_ts_ms", LongType()),
-    StructField("last_ts_ms", LongType()),
-])
+from pyspark.sql.types import ArrayType, StructType
+
+def _schema(**fields) -> StructType:
+    schema = StructType()
+    for name, kind in fields.items():
+        schema.add(name, kind)
+    return schema
+
+
+STATE_SCHEMA = _schema(done="boolean", side="integer", topic="string", partition="integer", offset="long", ts_ms="long",
+                       body="string", first_topic="string", alerts="long", join_ts_ms="long", last_ts_ms="long")
+
+POSITION_SCHEMA = _schema(topic="string", partition="integer", offset="long")
+
+# A group is a key with its records, or the position of an unreadable message.
+GROUP_COLUMNS = ["key", "unreadable"]
+RECORD_COLUMNS = ["side", "topic", "partition", "offset", "ts_ms", "body"]
+INPUT_COLUMNS = [*GROUP_COLUMNS, *RECORD_COLUMNS, "value", "reason"]
+
+# ``kind`` is joined, delay, orphan, unreadable or status (the key's state after
+# this batch); with an audit log also incoming, duplicate and override.
+OUTPUT_SCHEMA = _schema(
+    kind="string", key="string",
+    first_topic="string", first_partition="integer", first_offset="long", first_ts_ms="long", first_body="string",
+    second_topic="string", second_partition="integer", second_offset="long", second_ts_ms="long", second_body="string",
+    deadline_ms="long", done="boolean", alerts="long", join_ts_ms="long", last_ts_ms="long", waited_ms="long",
+    value="binary", reason="string",
+    next_offsets=ArrayType(_schema(topic="string", partition="integer", next_offset="long")))
+_OUTPUT = OUTPUT_SCHEMA.fieldNames()
 
 
 def _order(r) -> tuple:
@@ -78,32 +69,53 @@ def _order(r) -> tuple:
 class SyncProcessor(StatefulProcessor):
     """Once-per-key join with alert timers, for ``transformWithState``."""
 
-    def __init__(self, window_ms: int, disorder_ms: int, alerts_enabled: bool):
+    def __init__(self, window_ms: int, disorder_ms: int, alerts_enabled: bool, audit: bool = False):
         self.window_ms = window_ms
         self.disorder_ms = disorder_ms
         self.alerts_enabled = alerts_enabled
+        self.audit = audit
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.handle = handle
         self.state = handle.getValueState("key_state", STATE_SCHEMA)
-        # Positions of the key's waiting records, one entry each, until it joins.
+        # Positions of the key's waiting records, one entry each, until it joins;
+        # with an audit log, of all its records.
         self.positions = handle.getMapState("positions", POSITION_SCHEMA, "seen boolean")
 
-    def _emit(self, kind, key, first=None, second=None, deadline=None, status=None) -> Row:
-        f = first or {}
-        s = second or {}
-        st = status or {}
-        return Row(kind=kind, key=key,
-                   first_topic=f.get("topic"), first_partition=f.get("partition"),
-                   first_offset=f.get("offset"), first_ts_ms=f.get("ts_ms"), first_body=f.get("body"),
-                   second_topic=s.get("topic"), second_partition=s.get("partition"),
-                   second_offset=s.get("offset"), second_ts_ms=s.get("ts_ms"), second_body=s.get("body"),
-                   deadline_ms=deadline, done=st.get("done"), alerts=st.get("alerts"),
-                   join_ts_ms=st.get("join_ts_ms"), last_ts_ms=st.get("last_ts_ms"))
-
-    def _status(self, key, current) -> Row:
+    def _emit(self, kind, key, first=None, second=None, **others) -> Row:
+        row = {"kind": kind, "key": key, **others}
+        for name, record in (("first", first), ("second", second)):
+            for c in ("topic", "partition", "offset", "ts_ms", "body"):
+                row[f"{name}_{c}"] = (record or {}).get(c)
+        return Row(**{c: row.get(c) for c in _OUTPUT})
+
+    def _status(self, key, current, read=None) -> Row:
         waiting = {} if current["done"] else {"topic": current["first_topic"]}
-        return self._emit("status", key, first=waiting, status=current)
+        return self._emit("status", key, first=waiting, next_offsets=read,
+                          **{c: current[c] for c in ("done", "alerts", "join_ts_ms", "last_ts_ms")})
+
+    def _decision(self, kind, key, record, waited_ms=None) -> list[Row]:
+        """A row of the audit log, if one is kept."""
+        return [self._emit(kind, key, first={**record, "body": None}, waited_ms=waited_ms)] if self.audit else []
+
+    def _set_aside(self, rows):
+        """Hand on an unreadable message, once however often it is delivered."""
+        r = next(iter(rows)).asDict()
+        if self.state.exists():
+            return iter([])
+        self._save({"done": True})
+        return iter([self._emit("unreadable", None, first=r, value=r["value"], reason=r["reason"],
+                                next_offsets=[(r["topic"], r["partition"], r["offset"] + 1)])])
+
+    def handleInitialState(self, key, initialState, timerValues):
+        """Take over one row of another job's state: a key's value, a timer or a position seen."""
+        r = initialState.asDict()
+        if r["done"] is not None:
+            self._save(r)
+        if r["timer_ms"] is not None and self.alerts_enabled:
+            self.handle.registerTimer(r["timer_ms"])
+        if r["seen"] is not None:
+            self.positions.updateValue(tuple(r["seen"]), (True,))
 
     def _current(self):
         if not self.state.exists():
@@ -115,22 +127,28 @@ class SyncProcessor(StatefulProcessor):
         """Output of a timer expiring at ``expiry`` given the key's state;
         counts the alert in ``current``."""
         if current is None or current["done"]:
-            return self._emit("orphan", key, deadline=expiry)
+            return self._emit("orphan", key, deadline_ms=expiry)
         current["alerts"] = (current["alerts"] or 0) + 1
-        return self._emit("delay", key, first=current, deadline=expiry)
+        return self._emit("delay", key, first=current, deadline_ms=expiry)
 
     def handleInputRows(self, key, rows, timerValues):
-        k = key[0]
+        k, unreadable = key
+        if unreadable is not None:
+            return self._set_aside(rows)
         current = self._current()
         waited = current is not None and not current["done"]
-        latest = current["last_ts_ms"] if waited else None
+        # A log of decisions must tell copies from new records after the join too.
+        tracked = waited or (self.audit and current is not None)
+        latest = current["last_ts_ms"] if tracked else None
         seen = set()
         batch = []
+        read = {}
         for r in rows:
             d = r.asDict()
             pos = (d["topic"], d["partition"], d["offset"])
+            read[pos[:2]] = max(read.get(pos[:2], 0), pos[2] + 1)
             # Copies of a log position count once; a row later than all before it is none.
-            if pos in seen or (waited and d["ts_ms"] <= latest and self.positions.containsKey(pos)):
+            if pos in seen or (tracked and d["ts_ms"] <= latest and self.positions.containsKey(pos)):
                 continue
             seen.add(pos)
             batch.append(d)
@@ -145,12 +163,16 @@ class SyncProcessor(StatefulProcessor):
                 self.handle.deleteTimer(timers.pop(0))
             if current is not None:
                 current["last_ts_ms"] = max(current["last_ts_ms"] or r["ts_ms"], r["ts_ms"])
+            out += self._decision("incoming", k, r)
             if current is not None and current["done"]:
+                out += self._decision("duplicate", k, r)
                 continue  # the key joined already: the record is dropped
             if current is None or current["side"] == r["side"]:
+                if current is not None:
+                    out += self._decision("override", k, r, r["ts_ms"] - current["ts_ms"])
                 kept = current or {"first_topic": r["topic"], "alerts": 0, "join_ts_ms": None,
                                    "last_ts_ms": r["ts_ms"]}
-                current = {**kept, "done": False, **{c: r[c] for c in INPUT_COLUMNS if c != "key"}}
+                current = {**kept, "done": False, **{c: r[c] for c in RECORD_COLUMNS}}
                 deadline = r["ts_ms"] + self.window_ms
                 at = bisect_left(timers, deadline)
                 if self.alerts_enabled and timers[at:at + 1] != [deadline]:
@@ -166,8 +188,8 @@ class SyncProcessor(StatefulProcessor):
                        "offset": None, "ts_ms": None, "body": None, "join_ts_ms": r["ts_ms"]}
         if current is not None:
             self._save(current)
-            out.append(self._status(k, current))
-            if not current["done"]:
+            out.append(self._status(k, current, [(*place, offset) for place, offset in read.items()]))
+            if self.audit or not current["done"]:
                 for pos in seen:
                     self.positions.updateValue(pos, (True,))
             elif waited:
