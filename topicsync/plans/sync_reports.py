@@ -11,8 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topicsync import session
+from topicsync.operators.delivery import delivery_order_states
 from topicsync.plans.batch_job import run_sync_job
 from topicsync.plans.context import MIRROR_STORE, SCAN_MIRROR, STORE_CALLGRAPH, Tables
+from topicsync.sources.topic_log import read_deliveries
 
 PAIR_COLUMNS = ["key", "first_topic", "first_partition", "first_offset", "first_ts",
                 "second_partition", "second_offset", "second_ts"]
@@ -91,6 +93,13 @@ def sync_as_of(spark: SparkSession, tables_dir: str, instant: str = "2026-02-15T
         F.col("last")["ts"].alias("last_ts")))
 
 
+def delivery_order_sync(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every key as the live job saw it: records paired, and alerts raised, in the
+    order in which messages were delivered."""
+    t = Tables(spark, tables_dir)
+    return delivery_order_states(t.keyed(), read_deliveries(spark, tables_dir), t.spec())
+
+
 def multi_config_sync(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pairs of every valid configured job, from one scan of the log."""
     t = Tables(spark, tables_dir)
