@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,14 +20,29 @@ from topicsync.llm import fingerprints, language, mixing, quality, segmentation
 from topicsync.session import prepare, scratch_dir
 
 
+#: Settings that bound the memory of tasks which read and write whole texts:
+#: rows sent to Python at once, and bytes of a row group before it is written.
+TEXT_SETTINGS = {"spark.sql.execution.arrow.maxRecordsPerBatch": "1024", "parquet.block.size": str(16 << 20)}
+
+
+def _with_text_settings(spark: SparkSession) -> None:
+    prepare(spark)
+    for name, value in TEXT_SETTINGS.items():
+        spark.conf.set(name, value)
+
+
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without a clear language."""
+    """Drop documents without a clear language, such as those with NULL or empty texts."""
+    _with_text_settings(spark)
     return language.keep_identified(docs, language.fit_documents(docs))
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents of low quality, as learned from the labelled ones."""
+    """Drop documents of low quality, as learned from the labelled ones. Without labels none is dropped."""
+    _with_text_settings(spark)
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
+    if labels.where("quality IS NOT NULL").isEmpty():
+        return docs
     return quality.keep_good(docs, quality.fit_documents(docs, labels))
 
 
@@ -34,25 +50,38 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """Keep exactly one row of each group of near duplicates: one with the smallest id.
 
     An id can have several rows, with equal or different texts, so rows are told
-    apart by id and text. Of rows that share both, the smallest one is kept.
+    apart by id and text. Of rows that share both, the first one as JSON is kept.
+    Which rows stay is settled by id alone; texts are read once for the result.
     """
+    _with_text_settings(spark)
     keyed = docs.withColumn("__key", F.struct("doc_id", F.xxhash64("text").alias("text_hash")))
     found = fingerprints.near_duplicates(keyed, id_col="__key")
-    marked = (found.groupBy(F.col("id").alias("__key"), "component").count()
-              .where("__key <> component or count > 1").checkpoint())
-    single = keyed.join(marked, "__key", "left_anti").select(docs.columns)
-    repeated = (keyed.join(marked.where("__key = component"), "__key", "left_semi")
-                .groupBy("__key").agg(F.min(F.struct(*docs.columns)).alias("row")).select("row.*"))
-    return single.union(repeated)
+    marked = (found.groupBy(F.col("id").alias("__key"), "component").agg(F.count("*").alias("rows"))
+              .where("__key <> component or rows > 1")
+              .select("__key", (F.col("__key") == F.col("component")).alias("__stays")).checkpoint())
+    own = F.struct(*(F.col(f"`{c}`") for c in docs.columns))
+    joined = keyed.join(marked, "__key", "left").where("__stays IS NULL OR __stays")
+    repeated = (joined.where("__stays").groupBy("__key").agg(F.min_by(own, F.to_json(own)).alias("row")).select("row.*"))
+    return joined.where("__stays IS NULL").select(own.alias("row")).select("row.*").union(repeated)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Put the documents in an order in which small sources have more than their share, file after file."""
+    """Put the documents in an order in which small sources have more than their share, file after file.
+
+    Their place in it is the new column ``position``; an earlier column of that
+    name is kept under another.
+    """
+    _with_text_settings(spark)
+    if "position" in docs.columns:
+        free = next(name for n in count(1) if (name := f"position_{n}") not in docs.columns)
+        docs = docs.withColumnRenamed("position", free)
     return mixing.in_mixed_order(docs, position_col="position")
 
 
 def encode_samples(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of sampled segmentations of each document, in mixed order and with its ``position``."""
+    """Token ids of sampled segmentations of each document, in mixed order and with its ``position``.
+    A text without any character has one sample without ids."""
+    _with_text_settings(spark)
     model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     ordered = docs.repartitionByRange("position").sortWithinPartitions("position")
     return segmentation.sample_segmentations(ordered, model, keep=["position"]).withColumnRenamed("id", "doc_id")

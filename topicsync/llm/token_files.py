@@ -28,7 +28,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType
 from tokenizers import Tokenizer
@@ -50,7 +50,6 @@ LAYOUT = {
 REMEMBERED = 600_000
 # White space as the tokenizer's split pattern has it.
 _SPACE = "\t-\r \x85\xa0  -     　"
-_WORD = re.compile(f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
 # A blank with white space on both sides does not start a word.
 _AMID = re.compile(f" (?<=[{_SPACE}] )[{_SPACE}]")
 
@@ -61,34 +60,42 @@ class WordTokenizer:
     def __init__(self, data: bytes):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark's tasks already use the cores
         self.tokenizer = Tokenizer.from_buffer(data)
-        self.tokenizer.encode_special_tokens = True
+        # A text with one of these is split there first, so it is encoded as a whole.
+        special = [re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.special = re.compile("|".join(special)) if special else None
+        self.marks = {mark: self._whole(mark) for mark in ".,;:!?"}
         self.known: dict[str, bytes] = {}
 
-    def encode(self, text: str) -> bytes:
-        """The text's ids as 32-bit numbers."""
-        if _AMID.search(text):
-            words = _WORD.findall(text)
-            return self._join([w[1:] if w[0] == " " else None for w in words], words)
-        # Usual text: a blank follows or precedes a character, so it starts a word.
-        first, *rest = text.split(" ")
-        return self._whole(first) + self._join(rest, None)
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """Each text's ids as 32-bit numbers."""
+        split = [self._words(text) for text in texts]
+        self._learn({word for words in split if words for word in words[1:] if word is not None})
+        return [self._whole(text) if words is None else self._joined(text, words) for text, words in zip(texts, split)]
+
+    def _words(self, text: str) -> list[str] | None:
+        """The text at its start and the words that follow a blank each; None if it can't be cut there."""
+        if _AMID.search(text) or (self.special and self.special.search(text)):
+            return None
+        return text.split(" ")
 
     def _whole(self, text: str) -> bytes:
         return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes() if text else b""
 
-    def _join(self, words: list[str | None], written: list[str] | None) -> bytes:
-        """Ids of words that each follow a blank; None stands for one that does not, as ``written``."""
+    def _joined(self, text: str, words: list[str]) -> bytes:
+        return self._whole(words[0]) + b"".join(map(self.known.__getitem__, words[1:]))
+
+    def _learn(self, words: set[str]) -> None:
         known = self.known
-        new = list({w for w in words if w not in known and w is not None})
-        if new:
-            if len(known) + len(new) > REMEMBERED:
-                known.clear()
-                new = list({w for w in words if w is not None})
-            found = self.tokenizer.encode_batch_fast([" " + w for w in new], add_special_tokens=False)
-            known.update((w, array("I", f.ids).tobytes()) for w, f in zip(new, found))
-        if written is None:
-            return b"".join(map(known.__getitem__, words))
-        return b"".join(self._whole(as_written) if w is None else known[w] for w, as_written in zip(words, written))
+        new = {w for w in words if w not in known}
+        if len(known) + len(new) > REMEMBERED:
+            known.clear()
+            new = words
+        # A mark behind a letter or digit always has ids of its own.
+        marked = {w for w in new if w[-1:] in self.marks and w[-2:-1].isalnum()}
+        plain = list((new - marked) | {w[:-1] for w in marked if w[:-1] not in known})
+        found = self.tokenizer.encode_batch_fast([" " + w for w in plain], add_special_tokens=False)
+        known.update((w, array("I", f.ids).tobytes()) for w, f in zip(plain, found))
+        known.update((w, known[w[:-1]] + self.marks[w[-1]]) for w in marked)
 
 
 @lru_cache(maxsize=2)
@@ -114,7 +121,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, *, id_col
         for batch in batches:
             for at in range(0, len(batch), 256):
                 piece = batch.slice(at, 256)
-                ids = [tokenizer.encode(t.as_py() or "") + end for t in piece.column(2)]
+                ids = [found + end for found in tokenizer.encode([t or "" for t in piece.column(2).to_pylist()])]
                 counts = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
                 ends = np.cumsum(counts)
                 values = pa.array(np.frombuffer(b"".join(ids), np.int32))
@@ -140,9 +147,8 @@ def read_token_files(spark: SparkSession, path: str, documents: Column | None =
     files = spark.read.parquet(path)
     sizes = files.groupBy("part").agg(F.max(F.col("part_start") + F.col("n_tokens")).alias("size"))
     # One row for each part file: as few as the write had tasks.
-    later = sizes.select(F.col("part").alias("earlier"), "size")
-    offsets = (sizes.select("part").join(later, F.col("earlier") < F.col("part"), "left")
-               .groupBy("part").agg(F.coalesce(F.sum("size"), F.lit(0)).alias("offset")))
+    before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("part", F.coalesce(F.sum("size").over(before), F.lit(0)).alias("offset"))
     rows = files if documents is None else files.where(documents)
     return (rows.join(F.broadcast(offsets), "part")
             .select("doc_id", (F.col("offset") + F.col("part_start")).alias("start"), "n_tokens", "token_ids"))

@@ -12,7 +12,8 @@ from pyspark.sql.types import StructType
 
 #: Longer texts are scored whole but not learned from, which bounds the sample's size.
 MAX_TRAINING_CHARS = 200_000
-MAX_CLASSES = 1000
+#: Rows of a batch that are held as Python objects at once.
+SCORED_ROWS = 1024
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, id_col: str, text_col: str, label_col: str,
@@ -24,7 +25,7 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, id_col: str, text_col: s
     left out. A weight is the number of rows that one chosen row stands for.
     """
     usable = labels.where(F.col(label_col).isNotNull())
-    counts = usable.groupBy(label_col).count().orderBy(F.desc("count"), label_col).limit(MAX_CLASSES).collect()
+    counts = usable.groupBy(label_col).count().orderBy(F.desc("count"), label_col).collect()
     if not counts:
         return [], [], np.zeros(0)
     shares = {r[0]: min(1.0, per_label / r[1]) for r in counts}
@@ -43,6 +44,12 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, id_col: str, text_col: s
     return found["text"].to_pylist(), names, np.array([1 / shares[x] for x in names])
 
 
+def pieces(batches: Iterator[pa.RecordBatch], rows: int = SCORED_ROWS) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for at in range(0, len(batch), rows):
+            yield batch.slice(at, rows)
+
+
 def annotate(docs: DataFrame, keep: Sequence[str], text_col: str, model: object,
              score: Callable[[object, list[str | None]], tuple], fields: dict[str, str]) -> DataFrame:
     """The columns ``keep`` of each row and the ``fields`` that ``score`` makes from its text."""
@@ -51,7 +58,7 @@ def annotate(docs: DataFrame, keep: Sequence[str], text_col: str, model: object,
     kept = len(keep)
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in pieces(batches):
             made = score(shared.value, batch.column(kept).to_pylist())
             arrays = [*batch.columns[:kept], *map(pa.array, made)]
             yield pa.RecordBatch.from_arrays(arrays, names=[*keep, *fields])
@@ -69,7 +76,7 @@ def select_rows(docs: DataFrame, text_col: str, model: object,
     at = docs.columns.index(text_col)
 
     def selected(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in pieces(batches):
             yield batch.filter(pa.array(wanted(shared.value, batch.column(at).to_pylist())))
 
     return docs.mapInArrow(selected, docs.schema)
