@@ -84,7 +84,7 @@ def encode_samples(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     _with_text_settings(spark)
     model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     ordered = docs.repartitionByRange("position").sortWithinPartitions("position")
-    return segmentation.sample_segmentations(ordered, model, keep=["position"]).withColumnRenamed("id", "doc_id")
+    return segmentation.sample_segmentations(ordered, model, keep=["position"], batch_chars=1 << 20).withColumnRenamed("id", "doc_id")
 
 
 STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [
