@@ -47,7 +47,7 @@ LAYOUT = {
     "parquet.page.row.count.limit": "2000",
 }
 #: Words whose ids are remembered in each Python worker.
-REMEMBERED = 600_000
+REMEMBERED = 1_000_000
 # White space as the tokenizer's split pattern has it.
 _SPACE = "\t-\r \x85\xa0  -     　"
 # A blank with white space on both sides does not start a word.
@@ -69,7 +69,7 @@ class WordTokenizer:
     def encode(self, texts: list[str]) -> list[bytes]:
         """Each text's ids as 32-bit numbers."""
         split = [self._words(text) for text in texts]
-        self._learn({word for words in split if words for word in words[1:] if word is not None})
+        self._learn(set().union(*filter(None, split)))
         return [self._whole(text) if words is None else self._joined(text, words) for text, words in zip(texts, split)]
 
     def _words(self, text: str) -> list[str] | None:
