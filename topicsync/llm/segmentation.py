@@ -406,7 +406,7 @@ def decode(tokens: DataFrame, model_file: str, ids_col: str = "token_ids", into:
 
 
 def document_segmentations(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Sampled segmentations of every document: size, probabilities and whether they decode to the text."""
+    """Sampled segmentations of every document: ids, size, probabilities and whether they decode to the text."""
     docs = spark.read.parquet(f"{tables_dir}/documents.parquet")
     model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    return sample_segmentations(docs, model, with_ids=False).withColumnRenamed("id", "doc_id")
+    return sample_segmentations(docs, model).withColumnRenamed("id", "doc_id")
