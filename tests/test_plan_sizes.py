@@ -2,6 +2,7 @@
 
 import re
 
+from helpers import LEFT, RIGHT, SPEC, log_df
 from topicsync.plans import message_reports
 from topicsync.sources.topic_log import two_topic_source
 
@@ -13,3 +14,11 @@ def optimized(df):
 def test_keyless_records_parse_each_body_a_few_times(spark, sf0001):
     # One for the message and one for each key path of a side, for numbers to be read as written.
     assert len(re.findall("from_json", optimized(message_reports.keyless_records(spark, sf0001)))) < 20
+
+
+def test_copies_are_left_out_after_messages_are_dealt_out(spark):
+    rows = [(topic, 0, n % 5, n % 5, {"k": n % 5}) for topic in (LEFT, RIGHT) for n in range(20)]
+    source = two_topic_source(log_df(spark, rows), SPEC)
+    assert source.count() == 10
+    plan = source._jdf.queryExecution().executedPlan().toString()
+    assert "Aggregate" not in plan[plan.index("Exchange"):]
