@@ -149,11 +149,12 @@ def write_batch(spec: SyncSpec, out: StreamOutputs, label: str | None = None, ka
             ), out.quarantine_path)
 
         def offsets() -> None:
-            # One row for each partition of the topics.
+            # One row for each partition of the topics. Merging the result into one task would make
+            # that task hold the aggregation memory of all.
             table(batch.select(F.explode("next_offsets").alias("read")).groupBy("read.topic", "read.partition")
                   .agg(F.max("read.next_offset").alias("committed_offset"))
                   .select(F.lit(spec.extra.get("group_id")).cast("string").alias("group_id"), "topic", "partition", "committed_offset",
-                          F.current_timestamp().alias("commit_ts")).coalesce(1), out.offsets_path)
+                          F.current_timestamp().alias("commit_ts")), out.offsets_path)
 
         def decisions() -> None:
             table(_audit_log(batch, spec), out.audit_path)
