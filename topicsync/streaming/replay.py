@@ -40,7 +40,9 @@ def replay_slices(log: DataFrame, staging: str, origin_ms: int, slice_ms: int =
     order. ``arrival`` names the column deciding a message's slice (by default
     its timestamp; a delivery-time column replays late messages late)."""
     sliced = log.withColumn("slice", slice_index(F.col(arrival), origin_ms, slice_ms))
-    sliced.select(*LOG_COLUMNS, "slice").write.mode("overwrite").partitionBy("slice").parquet(staging)
+    # Writing by slice sorts a task's messages, so they are dealt out in small parts that hold few slices.
+    dealt = sliced.select(*LOG_COLUMNS, "slice").repartitionByRange("slice", "offset", "topic", "partition")
+    dealt.write.mode("overwrite").partitionBy("slice").parquet(staging)
     rows = sliced.select("slice").distinct().orderBy("slice").collect()
     return [r["slice"] for r in rows]
 
