@@ -1,11 +1,16 @@
 """What a micro-batch costs: its tables are written by many tasks, and a job that is started daily is built once."""
 
 import glob
+import threading
+
+from pyspark.sql import Row
 
 from helpers import BASE_MS, LEFT, MIN, RIGHT, SPEC, log_df
 from topicsync import session
 from topicsync.plans import incremental
+from topicsync.sources import topic_log
 from topicsync.streaming.job import start_sync_stream
+from topicsync.streaming.processor import SyncProcessor
 from topicsync.streaming.replay import DAY_MS, read_log_stream, release, replay_slices
 
 
@@ -30,3 +35,20 @@ def test_daily_runs_build_their_job_once(spark, monkeypatch):
     found = spark.read.parquet(out.events_path).where("kind = 'joined'").select("run", "batch").collect()
     assert [{r.batch for r in found if r.run == f"2026-02-0{n + 1}"} <= set(days[n]) for n in range(2)] == [True, True]
     assert len(found) == 2
+
+
+def test_tables_are_maintained_while_the_next_day_runs(spark, monkeypatch):
+    second_day = threading.Event()
+    staged = incremental.release
+
+    def released(spark, staging, folder, slices):
+        staged(spark, staging, folder, slices)
+        if slices == [1]:
+            second_day.set()
+
+    monkeypatch.setattr(incremental, "release", released)
+    rows = [(LEFT, 0, day, BASE_MS + day * DAY_MS, {"k": day}) for day in range(2)]
+    overlapped = []
+    incremental.run_daily(spark, log_df(spark, rows), SPEC, session.scratch_dir(spark, "overlap"),
+                          lambda _, batches: overlapped.append(second_day.wait(60)))
+    assert overlapped == [True, True]
