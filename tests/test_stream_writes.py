@@ -52,3 +52,31 @@ def test_tables_are_maintained_while_the_next_day_runs(spark, monkeypatch):
     incremental.run_daily(spark, log_df(spark, rows), SPEC, session.scratch_dir(spark, "overlap"),
                           lambda _, batches: overlapped.append(second_day.wait(60)))
     assert overlapped == [True, True]
+
+
+class KeyStore:
+    """Stands in for the state of one new key and counts the calls on it."""
+
+    def __init__(self):
+        self.calls = []
+
+    def __getattr__(self, name):
+        def call(*given):
+            self.calls.append(name)
+            return self if name in ("getValueState", "getMapState") else [] if name == "listTimers" else None
+        return call
+
+
+class Clock:
+    def getCurrentWatermarkInMs(self):
+        return 0
+
+
+def test_a_key_that_joins_at_once_stores_only_its_state():
+    store = KeyStore()
+    processor = SyncProcessor(60 * MIN, 60 * MIN, True)
+    processor.init(store)
+    store.calls.clear()
+    pair = [Row(side=n, topic=topic, partition=0, offset=n, ts_ms=BASE_MS + n, body="{}") for n, topic in enumerate((LEFT, RIGHT))]
+    assert [r.kind for r in processor.handleInputRows(("a", None), iter(pair), Clock())] == ["joined", "status"]
+    assert store.calls == ["get", "update"]
