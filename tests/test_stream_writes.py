@@ -80,3 +80,12 @@ def test_a_key_that_joins_at_once_stores_only_its_state():
     pair = [Row(side=n, topic=topic, partition=0, offset=n, ts_ms=BASE_MS + n, body="{}") for n, topic in enumerate((LEFT, RIGHT))]
     assert [r.kind for r in processor.handleInputRows(("a", None), iter(pair), Clock())] == ["joined", "status"]
     assert store.calls == ["get", "update"]
+
+
+def test_all_cores_read_a_released_slice(spark):
+    work = session.scratch_dir(spark, "released")
+    rows = [(LEFT, 0, n, BASE_MS + n, {"k": n}) for n in range(400)]
+    log_df(spark, rows).coalesce(1).write.parquet(f"{work}/staging/slice=0")
+    release(spark, f"{work}/staging", f"{work}/input", [0])
+    assert len(glob.glob(f"{work}/input/part=000000/*.parquet")) == spark.sparkContext.defaultParallelism
+    assert spark.read.parquet(f"{work}/input/part=000000").count() == 400
