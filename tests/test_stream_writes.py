@@ -89,3 +89,12 @@ def test_all_cores_read_a_released_slice(spark):
     release(spark, f"{work}/staging", f"{work}/input", [0])
     assert len(glob.glob(f"{work}/input/part=000000/*.parquet")) == spark.sparkContext.defaultParallelism
     assert spark.read.parquet(f"{work}/input/part=000000").count() == 400
+
+
+def test_a_longer_log_is_staged_in_more_parts(spark, monkeypatch):
+    """What a task sorts doesn't grow with the log."""
+    monkeypatch.setattr(topic_log, "PART_BYTES", 1000)
+    work = session.scratch_dir(spark, "parts")
+    log_df(spark, [(LEFT, 0, n, BASE_MS + n, {"k": n}) for n in range(4000)]).coalesce(1).write.parquet(f"{work}/log")
+    replay_slices(spark.read.parquet(f"{work}/log"), f"{work}/staging", BASE_MS)
+    assert len(glob.glob(f"{work}/staging/slice=0/*.parquet")) > 2 * spark.sparkContext.defaultParallelism

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from topicsync.sources.topic_log import LOG_COLUMNS, POSITION
+from topicsync.sources.topic_log import LOG_COLUMNS, POSITION, part_count
 
 DAY_MS = 86_400_000
 
@@ -40,8 +40,9 @@ def replay_slices(log: DataFrame, staging: str, origin_ms: int, slice_ms: int =
     order. ``arrival`` names the column deciding a message's slice (by default
     its timestamp; a delivery-time column replays late messages late)."""
     sliced = log.withColumn("slice", slice_index(F.col(arrival), origin_ms, slice_ms))
-    # Writing by slice sorts a task's messages, so they are dealt out in small parts that hold few slices.
-    dealt = sliced.select(*LOG_COLUMNS, "slice").repartitionByRange("slice", "offset", "topic", "partition")
+    # Writing by slice sorts a task's messages, so they are dealt out in parts that hold few slices. The
+    # number of parts follows the size of the log: what a task sorts doesn't grow with it.
+    dealt = sliced.select(*LOG_COLUMNS, "slice").repartitionByRange(part_count(log), "slice", "offset", "topic", "partition")
     dealt.write.mode("overwrite").partitionBy("slice").parquet(staging)
     rows = sliced.select("slice").distinct().orderBy("slice").collect()
     return [r["slice"] for r in rows]
