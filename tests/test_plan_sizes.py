@@ -2,8 +2,10 @@
 
 import re
 
-from helpers import LEFT, RIGHT, SPEC, log_df
+from helpers import BASE_MS, LEFT, RIGHT, SPEC, log_df
+from topicsync import session
 from topicsync.plans import message_reports
+from topicsync.sources import topic_log
 from topicsync.sources.topic_log import two_topic_source
 
 
@@ -28,3 +30,12 @@ def test_schema_profile_counts_records_without_listing_them(spark, sf0001):
     plan = message_reports.body_schema_profile(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
     above = plan[:plan.index("Generate")]
     assert "offset" not in above
+
+
+def test_a_longer_log_is_sorted_in_more_parts(spark, monkeypatch):
+    monkeypatch.setattr(topic_log, "PART_BYTES", 1000)
+    folder = session.scratch_dir(spark, "long-log")
+    log_df(spark, [(LEFT, 0, n // 2, BASE_MS, {"k": n // 2}) for n in range(4000)]).coalesce(1).write.parquet(folder)
+    found = topic_log.decode_messages(spark.read.parquet(folder))
+    assert found.count() == 2000
+    assert found.rdd.getNumPartitions() > 2 * spark.sparkContext.defaultParallelism
