@@ -2,11 +2,14 @@
 
 import re
 
+import pytest
+
 from helpers import BASE_MS, LEFT, RIGHT, SPEC, log_df
 from topicsync import session
 from topicsync.plans import message_reports
 from topicsync.sources import topic_log
 from topicsync.sources.topic_log import two_topic_source
+from topicsync.streaming import handover, replay, reports
 
 
 def optimized(df):
@@ -39,3 +42,21 @@ def test_a_longer_log_is_sorted_in_more_parts(spark, monkeypatch):
     found = topic_log.decode_messages(spark.read.parquet(folder))
     assert found.count() == 2000
     assert found.rdd.getNumPartitions() > 2 * spark.sparkContext.defaultParallelism
+
+
+class Started(Exception):
+    """Ends a replay where its job would start."""
+
+
+@pytest.mark.parametrize("query", [
+    handover.key_state_snapshot,
+])
+def test_a_longer_log_is_replayed_with_more_state_partitions(spark, sf0001, monkeypatch, query):
+    def start(*given, partitions=None, **options):
+        raise Started(partitions)
+
+    monkeypatch.setattr(replay, "STATE_PART_BYTES", 1000)
+    monkeypatch.setattr(reports, "start_events", start)
+    with pytest.raises(Started) as found:
+        query(spark, sf0001)
+    assert found.value.args[0] > 2 * spark.sparkContext.defaultParallelism

@@ -9,6 +9,7 @@ from helpers import BASE_MS, LEFT, MIN, RIGHT, SPEC, log_df
 from topicsync import session
 from topicsync.plans import incremental
 from topicsync.sources import topic_log
+from topicsync.streaming import replay, reports
 from topicsync.streaming.job import start_sync_stream
 from topicsync.streaming.processor import SyncProcessor
 from topicsync.streaming.replay import DAY_MS, read_log_stream, release, replay_slices
@@ -98,3 +99,16 @@ def test_a_longer_log_is_staged_in_more_parts(spark, monkeypatch):
     log_df(spark, [(LEFT, 0, n, BASE_MS + n, {"k": n}) for n in range(4000)]).coalesce(1).write.parquet(f"{work}/log")
     replay_slices(spark.read.parquet(f"{work}/log"), f"{work}/staging", BASE_MS)
     assert len(glob.glob(f"{work}/staging/slice=0/*.parquet")) > 2 * spark.sparkContext.defaultParallelism
+
+
+def test_a_longer_slice_is_sorted_by_more_state_partitions(spark, monkeypatch):
+    monkeypatch.setattr(replay, "STATE_PART_BYTES", 1000)
+    work = session.scratch_dir(spark, "state-parts")
+    rows = [(side, 0, n, BASE_MS + n, {"k": n}) for n in range(300) for side in (LEFT, RIGHT)]
+    slices = replay_slices(log_df(spark, rows), f"{work}/staging", BASE_MS)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    out = reports._replay_sync(spark, SPEC, work, slices)
+    assert reports.emitted_joins(spark, out).count() == 300
+    state = spark.read.format("statestore").option("stateVarName", "key_state").load(f"{work}/checkpoint")
+    assert state.select("partition_id").distinct().count() > int(before)
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
