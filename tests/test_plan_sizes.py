@@ -51,6 +51,7 @@ class Started(Exception):
 @pytest.mark.parametrize("query", [
     handover.key_state_snapshot,
     reports.stream_delay_alerts,
+    reports.stream_quarantine,
 ])
 def test_a_longer_log_is_replayed_with_more_state_partitions(spark, sf0001, monkeypatch, query):
     def start(*given, partitions=None, **options):
