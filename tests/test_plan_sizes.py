@@ -52,6 +52,7 @@ class Started(Exception):
     handover.key_state_snapshot,
     reports.stream_delay_alerts,
     reports.stream_quarantine,
+    reports.stream_split_outputs,
 ])
 def test_a_longer_log_is_replayed_with_more_state_partitions(spark, sf0001, monkeypatch, query):
     def start(*given, partitions=None, **options):
