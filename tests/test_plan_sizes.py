@@ -54,6 +54,7 @@ class Started(Exception):
     reports.stream_quarantine,
     reports.stream_split_outputs,
     reports.stream_sync_join,
+    reports.topic_sync_restart,
 ])
 def test_a_longer_log_is_replayed_with_more_state_partitions(spark, sf0001, monkeypatch, query):
     def start(*given, partitions=None, **options):
