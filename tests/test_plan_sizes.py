@@ -56,6 +56,7 @@ class Started(Exception):
     reports.stream_sync_join,
     reports.topic_sync_restart,
     reports.topic_sync_stream,
+    reports.topic_to_topic_stream,
 ])
 def test_a_longer_log_is_replayed_with_more_state_partitions(spark, sf0001, monkeypatch, query):
     def start(*given, partitions=None, **options):
