@@ -67,3 +67,8 @@ def test_a_longer_log_is_replayed_with_more_state_partitions(spark, sf0001, monk
     with pytest.raises(Started) as found:
         query(spark, sf0001)
     assert found.value.args[0] > 2 * spark.sparkContext.defaultParallelism
+
+
+def test_path_texts_of_a_longer_log_are_sorted_in_more_parts(spark, sf0001, monkeypatch):
+    monkeypatch.setattr(topic_log, "PART_BYTES", 1000)
+    assert message_reports.json_path_text(spark, sf0001).rdd.getNumPartitions() > 2 * spark.sparkContext.defaultParallelism
