@@ -2,6 +2,7 @@
 
 import os
 
+import pyarrow as pa
 import pytest
 
 from topicsync import session
@@ -30,3 +31,12 @@ def test_documents_get_the_ids_of_their_segmentations(spark):
     decoded = segmentation.decode(found, os.path.join(TOKENIZERS, "piece_bpe_32k.model")).collect()
     assert {r.doc_id for r in decoded} == set(texts)
     assert all(r.text == (texts[r.doc_id] or "") and r.n_tokens == len(r.token_ids) for r in decoded)
+
+
+def test_few_texts_are_segmented_at_once():
+    """What a worker holds is bounded by the characters of a part, some 130 bytes each."""
+    texts = pa.array(["word " * 20_000] * 50)
+    batch = pa.RecordBatch.from_arrays([pa.array(range(50)), pa.array(range(50)), texts], names=["id", "key", "text"])
+    parts = list(segmentation._slices(batch, segmentation.BATCH_CHARS))
+    assert sum(map(len, parts)) == 50
+    assert max(len(p) for p in parts) * 100_000 * 130 < 100_000_000

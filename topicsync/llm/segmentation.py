@@ -41,8 +41,9 @@ from pyspark.sql.types import ArrayType, IntegerType
 from sentencepiece import SentencePieceProcessor
 
 SAMPLES = 2
-#: Characters of a batch that are segmented together, about.
-BATCH_CHARS = 1 << 22
+#: Characters of a batch that are segmented together, about. Larger batches share little more
+#: work, take more memory and no longer fit the processor's cache.
+BATCH_CHARS = 1 << 19
 SPACE = "▁"
 _WORD = re.compile("\n|▁*[^▁\n]+|▁+")
 _STEP = np.uint64(0x9E3779B97F4A7C15)
@@ -105,16 +106,45 @@ class Pieces:
                     self.cost.append(0.0)
                 node = nodes[key]
             self.piece[node], self.cost[node] = k, cost
-        keys = np.array([(a << 21) | c for a, c in nodes], np.int64)
-        order = np.argsort(keys)
         # A table by character for the first step, which every position takes; 0 where no piece begins.
         self.roots = np.zeros(0x110000, np.int64)
         for (node, code), child in nodes.items():
             if not node:
                 self.roots[code] = child
-        self.keys, self.next = keys[order], np.array(list(nodes.values()), np.int64)[order]
+        self._place(np.array([(a << 21) | c for a, c in nodes], np.int64), np.array(list(nodes.values()), np.int64))
         self.piece, self.cost = np.array(self.piece, np.int64), np.array(self.cost)
 
+    def _place(self, keys: np.ndarray, children: np.ndarray) -> None:
+        """Put the tree's steps in a table by hash, each in the next free place."""
+        self.bits = max(4, (4 * len(keys)).bit_length())
+        self.keys, self.next = np.full(1 << self.bits, -1, np.int64), np.zeros(1 << self.bits, np.int64)
+        places = self._hash(keys)
+        while len(keys):
+            free = np.flatnonzero(self.keys[places] < 0)
+            first = free[np.unique(places[free], return_index=True)[1]]
+            self.keys[places[first]], self.next[places[first]] = keys[first], children[first]
+            left = np.ones(len(keys), bool)
+            left[first] = False
+            keys, children, places = keys[left], children[left], (places[left] + 1) & (len(self.keys) - 1)
+
+    def _hash(self, keys: np.ndarray) -> np.ndarray:
+        return ((keys.view(np.uint64) * _STEP) >> np.uint64(64 - self.bits)).view(np.int64)
+
+    def step(self, nodes: np.ndarray, codes: np.ndarray) -> np.ndarray:
+        """The node that each character leads to from a node; 0 where there is none."""
+        keys = (nodes << 21) | codes
+        places = self._hash(keys)
+        held = self.keys[places]
+        found = np.where(held == keys, self.next[places], 0)
+        others = np.flatnonzero((held != keys) & (held >= 0))
+        while len(others):
+            places[others] = (places[others] + 1) & (len(self.keys) - 1)
+            held = self.keys[places[others]]
+            hit = held == keys[others]
+            found[others[hit]] = self.next[places[others[hit]]]
+            others = others[~hit & (held >= 0)]
+        return found
+
     def decode(self, ids: Sequence[int]) -> str:
         """The text that the ids spell; the blank put before each text is left out."""
         return self.spell(ids).decode("utf-8", "replace")[1:]
@@ -140,10 +170,9 @@ class Lattice:
         at = np.arange(len(codes))
         for size in range(1, pieces.limit + 1):
             if size > 1:
-                key = (node << 21) | codes[at + size - 1]
-                found = np.minimum(np.searchsorted(pieces.keys, key), len(pieces.keys) - 1)
-                hit = pieces.keys[found] == key
-                node = pieces.next[found[hit]]
+                node = pieces.step(node, codes[at + size - 1])
+                hit = node > 0
+                node = node[hit]
             else:
                 node = pieces.roots[codes]
                 hit = node > 0
@@ -182,7 +211,7 @@ class Lattice:
         chance = np.exp(total - onward[starts])
         order = np.argsort(starts + (1 - chance) * 0.5)
         self.ids, self.to, self.chance = ids[order], (starts + sizes)[order], chance[order]
-        self.first = np.searchsorted(starts[order], np.arange(len(codes) + 1))
+        self.first = np.append(0, np.cumsum(np.bincount(starts, minlength=len(codes))))
         # Up to which number each edge is drawn; the last one's limit is out of reach.
         summed = np.cumsum(self.chance)
         before = np.append(0, summed)[self.first[:-1]]
