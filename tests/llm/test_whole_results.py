@@ -40,3 +40,13 @@ def test_few_texts_are_segmented_at_once():
     parts = list(segmentation._slices(batch, segmentation.BATCH_CHARS))
     assert sum(map(len, parts)) == 50
     assert max(len(p) for p in parts) * 100_000 * 130 < 100_000_000
+
+
+@pytest.mark.skipif(not TOKENIZERS, reason="TOKENIZER_DIR names no folder of tokenizers")
+def test_samples_do_not_depend_on_the_batch():
+    with open(os.path.join(TOKENIZERS, "piece_bpe_32k.model"), "rb") as data:
+        pieces = segmentation.Pieces(data.read())
+    texts = [" ".join(f"{a}{b}!! {b}nt|{a}" for b in ("ing", "tion", "ER", "öß")) * 20 for a in ("th", "on", "re", "AN", "e", "Q")] * 20
+    together = list(segmentation.segment(pieces, texts, range(len(texts)), 2))
+    alone = [next(segmentation.segment(pieces, [text], [n], 2)) for n, text in enumerate(texts)]
+    assert [[ids.tolist() for ids, *_ in a] for a in together] == [[ids.tolist() for ids, *_ in a] for a in alone]

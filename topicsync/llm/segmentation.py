@@ -167,6 +167,7 @@ class Lattice:
         self.start = self.end - lengths
         left = np.repeat(self.end, lengths) - np.arange(len(codes))  # characters up to the word's end
         starts, sizes, ids, costs = [], [], [], []
+        fitting, places = np.zeros(len(codes), np.int64), []  # edges of each position so far, and each edge's place among them
         at = np.arange(len(codes))
         for size in range(1, pieces.limit + 1):
             if size > 1:
@@ -181,6 +182,8 @@ class Lattice:
                 code = codes[spelled]
                 number = 1 + (code > 0x7F) + (code > 0x7FF) + (code > 0xFFFF)
                 starts.append(spelled)
+                places.append(fitting[spelled])
+                fitting[spelled] += 1
                 sizes.append(np.ones(len(spelled), np.int64))
                 ids.append(np.where(code < 128, pieces.byte_ids[np.minimum(code, 127)], -code))
                 costs.append(number * pieces.byte_cost)
@@ -188,6 +191,8 @@ class Lattice:
             at = at[hit]
             full = pieces.piece[node] >= 0
             starts.append(at[full])
+            places.append(fitting[at[full]])
+            fitting[at[full]] += 1
             sizes.append(np.full(full.sum(), size))
             ids.append(pieces.piece[node[full]])
             costs.append(pieces.cost[node[full]])
@@ -199,7 +204,14 @@ class Lattice:
 
         # Log-probability of all ways from a position to its word's end, from the ends backwards.
         onward = np.zeros(len(codes) + 1)
-        order = np.argsort(left[starts] * len(codes) + starts)
+        # By position, the shortest piece first, so that sums and ties come out alike in any batch.
+        self.first = np.append(0, np.cumsum(fitting))
+        by_start = np.empty(len(starts), np.int64)
+        by_start[self.first[starts] + np.concatenate(places)] = np.arange(len(starts))
+        far = left[starts[by_start]]
+        # Numbers of 16 bits are sorted much faster.
+        levels_first = np.argsort(far.astype(np.uint16) if far.max() < 1 << 16 else far, kind="stable")
+        order = by_start[levels_first]
         starts, sizes, ids, costs = (x[order] for x in (starts, sizes, ids, costs))
         levels = np.flatnonzero(np.diff(left[starts], prepend=0, append=0)) if len(starts) else []
         total = costs.copy()
@@ -209,9 +221,11 @@ class Lattice:
             own = np.flatnonzero(np.diff(starts[a:b], prepend=-1))
             onward[starts[a:b][own]] = np.logaddexp.reduceat(total[a:b], own)
         chance = np.exp(total - onward[starts])
-        order = np.argsort(starts + (1 - chance) * 0.5)
+        back = np.empty(len(order), np.int64)
+        back[levels_first] = np.arange(len(order))
+        unlikely = ((1 - np.minimum(chance, 1)) * (1 << 31)).astype(np.int64)
+        order = back[np.argsort(((starts << 32) + unlikely)[back], kind="stable")]
         self.ids, self.to, self.chance = ids[order], (starts + sizes)[order], chance[order]
-        self.first = np.append(0, np.cumsum(np.bincount(starts, minlength=len(codes))))
         # Up to which number each edge is drawn; the last one's limit is out of reach.
         summed = np.cumsum(self.chance)
         before = np.append(0, summed)[self.first[:-1]]
