@@ -2,6 +2,7 @@
 
 import os
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
@@ -43,10 +44,14 @@ def test_few_texts_are_segmented_at_once():
 
 
 @pytest.mark.skipif(not TOKENIZERS, reason="TOKENIZER_DIR names no folder of tokenizers")
-def test_samples_do_not_depend_on_the_batch():
+def test_pieces_of_a_word_have_the_same_order_in_any_batch():
     with open(os.path.join(TOKENIZERS, "piece_bpe_32k.model"), "rb") as data:
         pieces = segmentation.Pieces(data.read())
-    texts = [" ".join(f"{a}{b}!! {b}nt|{a}" for b in ("ing", "tion", "ER", "öß")) * 20 for a in ("th", "on", "re", "AN", "e", "Q")] * 20
-    together = list(segmentation.segment(pieces, texts, range(len(texts)), 2))
-    alone = [next(segmentation.segment(pieces, [text], [n], 2)) for n, text in enumerate(texts)]
-    assert [[ids.tolist() for ids, *_ in a] for a in together] == [[ids.tolist() for ids, *_ in a] for a in alone]
+    rng = np.random.default_rng(1)
+    words = list(dict.fromkeys("▁" + "".join(rng.choice(["th", "on", "re", "AN", "!!", "öß", "|", "ing"], 5)) for _ in range(20_000)))
+
+    def edges(given):
+        lattice = segmentation.Lattice(pieces, given)
+        return {word: lattice.ids[lattice.first[a]:lattice.first[b]].tolist() for word, a, b in zip(given, lattice.start, lattice.end)}
+
+    assert edges(words) == edges(words[::-1])
