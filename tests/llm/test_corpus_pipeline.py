@@ -23,6 +23,21 @@ def test_token_rows_keep_the_mixed_order(spark):
     assert [(r.position, r.sample) for r in rows] == sorted((r.position, r.sample) for r in rows)
 
 
+def test_few_characters_are_segmented_at_once(spark, monkeypatch):
+    """A worker takes some 250 bytes for each character that it segments at once."""
+    given = {}
+
+    def segmented(docs, model, **options):
+        given.update(options)
+        return docs.withColumnRenamed("doc_id", "id")
+
+    monkeypatch.setenv("TOKENIZER_DIR", "")
+    monkeypatch.setattr(corpus_pipeline.segmentation, "sample_segmentations", segmented)
+    docs = spark.createDataFrame([(1, "text", 0)], "doc_id long, text string, position long")
+    corpus_pipeline.encode_samples(spark, docs, "")
+    assert given["batch_chars"] * 250 < 100_000_000
+
+
 def test_one_row_of_each_near_duplicate_group_stays(spark):
     texts = [" ".join(f"{start}{k * k % 97}" for k in range(60)) for start in "abcd"]
     rows = [(1, texts[0], "x"), (1, texts[0], "x"), (1, texts[0], "w"), (2, texts[1], "x"),
