@@ -53,6 +53,8 @@ _SPACE = "\t-\r \x85\xa0  -     　"
 # A blank with white space on both sides does not start a word.
 _AMID = re.compile(f" (?<=[{_SPACE}] )[{_SPACE}]")
 
+_LETTERS = re.compile("[A-Za-zÀ-ÖØ-öø-ɏ]+")
+
 
 class WordTokenizer:
     """Encodes texts word by word; a word begins with the white space before it."""
@@ -65,6 +67,13 @@ class WordTokenizer:
         self.special = re.compile("|".join(special)) if special else None
         self.marks = {mark: self._whole(mark) for mark in ".,;:!?"}
         self.known: dict[str, bytes] = {}
+        # How the vocabulary writes a blank and letters, and which of its pieces begin with a blank.
+        written = self.tokenizer.pre_tokenizer.pre_tokenize_str
+        self.blank = written(" ")[0][0]
+        self.letters = str.maketrans({c: written(c)[0][0] for c in map(chr, range(0xC0, 0x250)) if _LETTERS.fullmatch(c)})
+        vocabulary = self.tokenizer.get_vocab()
+        self.opening = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.opening[[k for piece, k in vocabulary.items() if piece.startswith(self.blank)]] = True
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Each text's ids as 32-bit numbers."""
@@ -86,17 +95,39 @@ class WordTokenizer:
 
     def _learn(self, words: set[str]) -> None:
         known = self.known
-        new = {w for w in words if w not in known}
+        new = words.difference(known)
         if len(known) + len(new) > REMEMBERED:
             known.clear()
             new = words
         # A mark behind a letter or digit always has ids of its own.
         marked = {w for w in new if w[-1:] in self.marks and w[-2:-1].isalnum()}
-        plain = list((new - marked) | {w[:-1] for w in marked if w[:-1] not in known})
-        found = self.tokenizer.encode_batch_fast([" " + w for w in plain], add_special_tokens=False)
-        known.update((w, array("I", f.ids).tobytes()) for w, f in zip(plain, found))
+        plain = (new - marked).union({w[:-1] for w in marked}.difference(known))
+        # The split pattern leaves a blank and letters together, so such words go straight to the merges.
+        letters = list(filter(_LETTERS.fullmatch, plain))
+        merged, blank, table = self.tokenizer.model.tokenize, self.blank, self.letters
+        known.update((w, array("I", [t.id for t in merged(blank + (w if w.isascii() else w.translate(table)))]).tobytes())
+                     for w in letters)
+        others = plain.difference(letters)
+        # Without white space at their starts, words keep their ids when they follow each other.
+        apart = [w for w in others if not w or w[0].isspace()]
+        known.update((w, self._whole(" " + w)) for w in apart)
+        self._learn_row(list(others.difference(apart)))
         known.update((w, known[w[:-1]] + self.marks[w[-1]]) for w in marked)
 
+    def _learn_row(self, words: list[str]) -> None:
+        """Encode words as one text, which takes much less time than one by one. Only the first id
+        of each stands for a blank, so these ids tell where words begin."""
+        if not words:
+            return
+        row = " " + " ".join(words)
+        if self.special and self.special.search(row):
+            self.known.update((w, self._whole(" " + w)) for w in words)
+            return
+        ids = np.array(self.tokenizer.encode_batch_fast([row], add_special_tokens=False)[0].ids, np.uint32)
+        edges = np.append(np.flatnonzero(self.opening[ids]), len(ids)) * 4
+        data, edges = ids.tobytes(), edges.tolist()
+        self.known.update((w, data[a:b]) for w, a, b in zip(words, edges, edges[1:]))
+
 
 @lru_cache(maxsize=2)
 def _tokenizer(data: bytes) -> WordTokenizer:
