@@ -23,6 +23,28 @@ def test_blocks_of_queries_are_searched_one_after_another(spark, monkeypatch):
     assert "MapInArrow" not in in_blocks._jdf.queryExecution().optimizedPlan().toString()
 
 
+@pytest.mark.parametrize("words", [30, 3000])
+def test_best_matches_are_carried_from_shard_to_shard(words):
+    rng = np.random.default_rng(words)
+    shards = []
+    for n in range(6):
+        # Some documents are copies, so that scores are equal.
+        texts = [" ".join(f"w{k}" for k in rng.integers(0, words, 40)) for _ in range(150)] * 2
+        text, terms, counts, lengths = search.document_terms(texts)
+        order = np.lexsort((text, terms))
+        found, first = np.unique(terms[order], return_index=True)
+        shards.append(search.Shard({"ids": rng.permutation(300) + 300 * n, "lengths": lengths, "terms": found.view(np.int64),
+                                    "first": np.append(first, len(text)), "texts": text[order], "counts": counts[order]}, 40.0))
+    for size in (1, 5, 40):
+        terms = search.document_terms([" ".join(f"w{k}" for k in rng.integers(0, words, size))])[1]
+        weights = rng.random(len(terms)) + 0.1
+        carried, apart = search.NONE_FOUND, []
+        for shard in shards:
+            carried = shard.best(terms, weights, 7, carried)
+            apart += [(-score, n) for n, score in zip(*shard.best(terms, weights, 300))]
+        assert [(-score, n) for n, score in zip(*carried)] == sorted(apart)[:7]
+
+
 @pytest.mark.skipif(not TOKENIZERS, reason="TOKENIZER_DIR names no folder of tokenizers")
 def test_documents_get_the_ids_of_their_segmentations(spark):
     folder = session.scratch_dir(spark, "texts")
